@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # set is derived from Python's own rule and handed to btrim.
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
+# The same characters as a SQL string expression, for trim() in reference SQL.
+SQL_WHITESPACE = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

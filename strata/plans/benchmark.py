@@ -137,3 +137,36 @@ def generate_join_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     namespace = "join_bench_" + location.rsplit("-", 1)[-1]
     out, _ = generate_join_tables(spark, n, m, namespace, location)
     return out
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each query returns; the tests compare against it.
+# ---------------------------------------------------------------------------------------
+
+JOIN_MATCH_COUNT_SQL = "SELECT count(*) AS match_count FROM bench_probes p JOIN bench_keys k ON p.id = k.id"
+
+INNER_JOIN_ROWS_SQL = "SELECT p.id, k.value1, p.value2 FROM bench_probes p JOIN bench_keys k ON p.id = k.id"
+
+KEY_SUMMARY_SQL = """
+SELECT 'bench_keys' AS label, count(*) AS rows, count(id) AS ids, count(DISTINCT id) AS distinct_ids,
+       min(id) AS min_id, max(id) AS max_id FROM bench_keys
+UNION ALL
+SELECT 'bench_probes', count(*), count(id), count(DISTINCT id), min(id), max(id) FROM bench_probes
+"""
+
+PROBE_KEY_SKEW_SQL = """
+WITH c AS (SELECT id, count(*) AS rows FROM bench_probes GROUP BY id)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY rows DESC, id ASC NULLS LAST) AS INTEGER) AS rank, id, rows,
+         rows / (SELECT count(*) FROM bench_probes) AS share FROM c) WHERE rank <= 10
+"""
+
+ROW_NUMBERING_SQL = """
+SELECT row_number() OVER (ORDER BY id ASC NULLS LAST, value2 ASC) - 1 AS row_number, id, value2 FROM bench_probes
+"""
+
+GENERATE_JOIN_TABLES_SQL = """
+SELECT m.mode, (SELECT count(*) FROM bench_keys) AS t1_rows, (SELECT count(*) FROM bench_probes) AS t2_rows,
+       (SELECT count(*) FROM bench_probes) AS match_count
+FROM (VALUES ('uniform'), ('skewed')) m(mode)
+"""

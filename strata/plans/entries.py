@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import SQL_WHITESPACE
 from strata.operators import edits, versions
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_table
@@ -176,3 +177,105 @@ def entry_as_of_version_job(spark: SparkSession, tables_dir: str, version: int |
 
 def current_category_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_totals(apply_entry_updates_job(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each query returns; the tests compare against it.
+# ---------------------------------------------------------------------------------------
+
+SQL_DEMO_SEQUENCE = """
+SELECT CAST(i AS BIGINT) AS id, CASE WHEN i % 2 = 0 THEN 'even' ELSE 'odd' END AS category,
+       CAST(10 * i AS INTEGER) AS amount, CASE WHEN i <= 10 THEN 'A' ELSE 'B' END AS flag
+FROM range(1, 21) t(i)
+"""
+
+LABELLED_SEQUENCE_SQL = SQL_DEMO_SEQUENCE
+
+SIM_DATA_EDITS_SQL = f"""
+SELECT id, CASE WHEN id = 4 THEN 'updated_even' ELSE category END AS category,
+       CASE WHEN id = 17 THEN 999 ELSE amount END AS amount, flag
+FROM ({SQL_DEMO_SEQUENCE}) ORDER BY id
+"""
+
+SIM_DATA_HISTORY_SQL = f"""
+SELECT 1 AS version, 'insert' AS operation, count(*) AS rows, sum(amount) AS total_amount FROM ({SQL_DEMO_SEQUENCE})
+UNION ALL SELECT 2, 'update', count(*), sum(amount) FROM ({SQL_DEMO_SEQUENCE})
+UNION ALL SELECT 3, 'update', count(*), sum(amount) FROM ({SIM_DATA_EDITS_SQL})
+"""
+
+CONDITIONAL_UPDATE_SQL = """
+SELECT id, category, CASE WHEN flag = 'B' AND category = 'odd' THEN 999 ELSE amount END AS amount, flag
+FROM entry_base
+"""
+
+
+# Distinct edits with target column, trimmed text and reject reason (NULL when valid).
+SQL_CLASSIFIED_EDITS = f"""
+SELECT *, CASE WHEN target NOT IN ('category', 'amount', 'flag') THEN 'unknown_column'
+               WHEN id NOT IN (SELECT id FROM entry_base) THEN 'unknown_row'
+               WHEN target = 'amount' AND new_value IS NOT NULL
+                    AND NOT (regexp_full_match(tv, '[+-]?[0-9]+') AND TRY_CAST(tv AS INTEGER) IS NOT NULL)
+                 THEN 'bad_value' END AS reason,
+          CASE WHEN target = 'amount' THEN CAST(TRY_CAST(tv AS INTEGER) AS VARCHAR) ELSE new_value END AS value
+FROM (SELECT *, lower(trim(column_name, {SQL_WHITESPACE})) AS target, trim(new_value, {SQL_WHITESPACE}) AS tv
+      FROM (SELECT * FROM entry_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1))
+"""
+
+
+def _sql_state(upto: str) -> str:
+    return f"""
+WITH w AS (SELECT id, target, value FROM ({SQL_CLASSIFIED_EDITS}) WHERE reason IS NULL AND batch_id <= {upto}
+           QUALIFY row_number() OVER (PARTITION BY id, target ORDER BY batch_id DESC, updated_at DESC, update_id DESC) = 1)
+SELECT b.id,
+  CASE WHEN wc.id IS NOT NULL THEN wc.value ELSE b.category END AS category,
+  CASE WHEN wa.id IS NOT NULL THEN CAST(wa.value AS INTEGER) ELSE b.amount END AS amount,
+  CASE WHEN wf.id IS NOT NULL THEN wf.value ELSE b.flag END AS flag
+FROM entry_base b
+LEFT JOIN w wc ON wc.id = b.id AND wc.target = 'category'
+LEFT JOIN w wa ON wa.id = b.id AND wa.target = 'amount'
+LEFT JOIN w wf ON wf.id = b.id AND wf.target = 'flag'
+"""
+
+
+APPLY_ENTRY_UPDATES_SQL = _sql_state("2147483647")
+
+ENTRY_AS_OF_VERSION_SQL = _sql_state(
+    "(SELECT CAST(floor(median(batch_id)) AS INTEGER) FROM (SELECT DISTINCT batch_id FROM entry_updates))"
+)
+
+ENTRY_UPDATE_REJECTS_SQL = f"""
+SELECT update_id, id, column_name, new_value, batch_id, reason FROM ({SQL_CLASSIFIED_EDITS}) WHERE reason IS NOT NULL
+"""
+
+CURRENT_CATEGORY_TOTALS_SQL = f"""
+SELECT category, flag, count(*) AS rows, CAST(sum(amount) AS BIGINT) AS total_amount,
+       count(*) FILTER (WHERE amount IS NULL) AS null_amounts
+FROM ({APPLY_ENTRY_UPDATES_SQL}) GROUP BY category, flag
+"""
+
+# Brute force: materialise the full state of every version, then compare neighbours.
+ENTRY_VERSION_HISTORY_SQL = f"""
+WITH vers AS (SELECT 0 AS version UNION SELECT DISTINCT batch_id FROM entry_updates),
+e AS (SELECT * FROM ({SQL_CLASSIFIED_EDITS}) WHERE reason IS NULL),
+cells AS (SELECT vers.version, e.id, e.target, e.value FROM vers JOIN e ON e.batch_id <= vers.version
+          QUALIFY row_number() OVER (PARTITION BY vers.version, e.id, e.target
+                                     ORDER BY e.batch_id DESC, e.updated_at DESC, e.update_id DESC) = 1),
+state AS (SELECT vers.version, b.id,
+            CASE WHEN wc.id IS NOT NULL THEN wc.value ELSE b.category END AS category,
+            CASE WHEN wa.id IS NOT NULL THEN CAST(wa.value AS INTEGER) ELSE b.amount END AS amount,
+            CASE WHEN wf.id IS NOT NULL THEN wf.value ELSE b.flag END AS flag
+          FROM vers CROSS JOIN entry_base b
+          LEFT JOIN cells wc ON wc.version = vers.version AND wc.id = b.id AND wc.target = 'category'
+          LEFT JOIN cells wa ON wa.version = vers.version AND wa.id = b.id AND wa.target = 'amount'
+          LEFT JOIN cells wf ON wf.version = vers.version AND wf.id = b.id AND wf.target = 'flag'),
+prev AS (SELECT version, lag(version) OVER (ORDER BY version) AS prev_version FROM vers),
+changed AS (SELECT p.version, count(*) AS n FROM prev p
+            JOIN state s ON s.version = p.version JOIN state o ON o.version = p.prev_version AND o.id = s.id
+            WHERE s.category IS DISTINCT FROM o.category OR s.amount IS DISTINCT FROM o.amount
+               OR s.flag IS DISTINCT FROM o.flag
+            GROUP BY p.version),
+totals AS (SELECT version, count(*) AS rows, CAST(sum(amount) AS BIGINT) AS total_amount FROM state GROUP BY version)
+SELECT CAST(t.version AS INTEGER) AS version, CASE WHEN t.version = 0 THEN 'insert' ELSE 'update' END AS operation,
+       t.rows, coalesce(c.n, 0) AS changed_rows, t.total_amount
+FROM totals t LEFT JOIN changed c ON c.version = t.version
+"""

@@ -349,3 +349,112 @@ def heavy_hitter_tickers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_rows_limit_job(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
     """Any ``n`` rows of holdings: a limit is the feature here, not a shortcut."""
     return _holdings(spark, tables_dir).limit(int(n))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each query returns; the tests compare against it.
+# ---------------------------------------------------------------------------------------
+
+# One row per (symbol, time): the latest arrival, then the largest holding, then price.
+SQL_EFFECTIVE_HOLDINGS = """
+SELECT * FROM holdings WHERE stock_ticket IS NOT NULL AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY stock_ticket, timestamp
+  ORDER BY received_at DESC NULLS LAST, holding DESC NULLS LAST, stock_value DESC NULLS LAST) = 1
+"""
+
+DIVIDEND_PAYOUT_SQL = f"""
+WITH h AS ({SQL_EFFECTIVE_HOLDINGS})
+SELECT d.timestamp, d.stock_ticket, d.amount, h.holding, d.amount * h.holding AS dividend_amount
+FROM dividends d ASOF LEFT JOIN h ON d.stock_ticket = h.stock_ticket AND d.timestamp >= h.timestamp
+"""
+
+UNMATCHED_DIVIDENDS_SQL = f"""
+WITH h AS ({SQL_EFFECTIVE_HOLDINGS})
+SELECT d.timestamp, d.stock_ticket, d.amount,
+  CASE WHEN d.amount IS NULL THEN 'no_amount'
+       WHEN d.stock_ticket NOT IN (SELECT stock_ticket FROM h) THEN 'unknown_ticker'
+       WHEN h.timestamp IS NULL THEN 'before_first_holding'
+       ELSE 'no_holding' END AS reason
+FROM dividends d ASOF LEFT JOIN h ON d.stock_ticket = h.stock_ticket AND d.timestamp >= h.timestamp
+WHERE d.amount * h.holding IS NULL
+"""
+
+DIVIDEND_INCOME_BY_YEAR_SQL = f"""
+WITH p AS ({DIVIDEND_PAYOUT_SQL})
+SELECT stock_ticket, CAST(year(timestamp) AS INTEGER) AS year, count(*) AS payments,
+       count(dividend_amount) AS paid, sum(dividend_amount) AS total_amount
+FROM p GROUP BY 1, 2
+"""
+
+LATEST_HOLDING_PER_TICKER_SQL = """
+SELECT stock_ticket, timestamp, holding, stock_value, updates FROM (
+  SELECT *, count(*) OVER (PARTITION BY stock_ticket) AS updates FROM holdings
+  WHERE stock_ticket IS NOT NULL AND timestamp IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY stock_ticket ORDER BY timestamp DESC, received_at DESC NULLS LAST,
+  holding DESC NULLS LAST, stock_value DESC NULLS LAST) = 1
+"""
+
+MONTH_END_POSITIONS_SQL = f"""
+WITH h AS ({SQL_EFFECTIVE_HOLDINGS}),
+firsts AS (SELECT stock_ticket, CAST(date_trunc('month', min(timestamp)) AS DATE) AS first FROM h GROUP BY 1),
+grid AS (SELECT stock_ticket, CAST(m AS DATE) AS month,
+                CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) - INTERVAL 1 MICROSECOND AS month_end
+         FROM firsts, generate_series(CAST(first AS TIMESTAMP), TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) g(m)
+         WHERE first <= DATE '2026-12-01')
+SELECT g.stock_ticket, g.month, h.holding, h.stock_value, h.holding * h.stock_value AS position_value
+FROM grid g ASOF LEFT JOIN h ON g.stock_ticket = h.stock_ticket AND g.month_end >= h.timestamp
+"""
+
+HOLDING_CHANGES_SQL = """
+WITH r AS (
+  SELECT stock_ticket, timestamp, holding,
+         count(*) OVER (PARTITION BY stock_ticket, timestamp) - 1 AS corrections,
+         row_number() OVER (PARTITION BY stock_ticket, timestamp ORDER BY received_at DESC NULLS LAST,
+                            holding DESC NULLS LAST) AS rn
+  FROM holdings WHERE stock_ticket IS NOT NULL AND timestamp IS NOT NULL),
+e AS (SELECT * FROM r WHERE rn = 1)
+SELECT stock_ticket, timestamp, holding,
+       lag(holding) OVER (PARTITION BY stock_ticket ORDER BY timestamp) AS prev_holding,
+       holding - lag(holding) OVER (PARTITION BY stock_ticket ORDER BY timestamp) AS change,
+       CAST(corrections AS BIGINT) AS corrections
+FROM e
+"""
+
+LATE_ARRIVAL_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS rows,
+  count(*) FILTER (WHERE received_at > timestamp + INTERVAL 1 HOUR) AS late_1h,
+  count(*) FILTER (WHERE received_at > timestamp + INTERVAL 1 DAY) AS late_1d,
+  CAST(trunc(max(epoch_us(received_at) - epoch_us(timestamp)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM holdings WHERE timestamp IS NOT NULL GROUP BY 1
+"""
+
+TICKER_MONTH_GRID_SQL = """
+SELECT t.stock_ticket, CAST(m AS DATE) AS month
+FROM (SELECT DISTINCT stock_ticket FROM holdings WHERE stock_ticket IS NOT NULL) t,
+     generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) g(m)
+"""
+
+HOLDINGS_BEFORE_CUTOFF_SQL = "SELECT * FROM holdings WHERE timestamp < TIMESTAMP '2023-03-01 00:00:00'"
+
+HOLDINGS_MONTHLY_LOAD_SQL = """
+WITH months AS (SELECT CAST(m AS DATE) AS month
+                FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2026-12-01', INTERVAL 1 MONTH) g(m)),
+     c AS (SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS rows FROM holdings
+           WHERE timestamp >= TIMESTAMP '2015-01-01' AND timestamp < TIMESTAMP '2027-01-01' GROUP BY 1)
+SELECT months.month, coalesce(c.rows, 0) AS rows FROM months LEFT JOIN c ON months.month = c.month
+"""
+
+SQL_OVER_FRAME_SQL = "SELECT stock_ticket, count(*) AS rows FROM holdings WHERE stock_ticket IS NOT NULL GROUP BY 1"
+
+HEAVY_HITTER_TICKERS_SQL = """
+WITH c AS (SELECT stock_ticket, count(*) AS rows_est FROM holdings WHERE stock_ticket IS NOT NULL GROUP BY 1),
+     n AS (SELECT count(*) AS n FROM holdings WHERE stock_ticket IS NOT NULL)
+SELECT stock_ticket, rows_est, rows_est / n AS share_est FROM c, n WHERE rows_est >= 0.02 * n
+"""
+
+TICKER_DAILY_ACTIVITY_SQL = """
+SELECT stock_ticket, date_trunc('day', timestamp) AS window_start,
+       date_trunc('day', timestamp) + INTERVAL 1 DAY AS window_end,
+       count(*) AS updates, max(holding) AS max_holding
+FROM holdings WHERE stock_ticket IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""

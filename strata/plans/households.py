@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from strata.functions.chunks import DEFAULT_WIDTH, chunk_of, in_key_range
 from strata.functions.keyed_random import keyed_uniform
 from strata.functions.numeric import clamp, half_even_div, trunc_div
-from strata.functions.text import is_missing, normalize_address, part, strip_ws
+from strata.functions.text import SQL_WHITESPACE, is_missing, normalize_address, part, strip_ws
 from strata.operators import versions
 from strata.operators.latest import latest_per_key
 from strata.operators.profile import density, preview, profile
@@ -598,3 +598,170 @@ def income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_income_density(household_income_job(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each query returns; the tests compare against it.
+# The tables are views named as in the folder of tables.
+# ---------------------------------------------------------------------------------------
+
+def _sql_part(c: str) -> str:
+    return f"nullif(trim(CAST({c} AS VARCHAR), {SQL_WHITESPACE}), '')"
+
+
+SQL_FULL_ADDRESS = (
+    f"nullif(trim(concat_ws(', ', lower({_sql_part('street_address')}), "
+    f"nullif(concat_ws(' ', {_sql_part('zip_code')}, lower({_sql_part('location')})), '')), ', '), '')"
+)
+
+NORMALIZE_ADDRESS_SQL = f"""
+SELECT household_id, street_address, zip_code, location, {SQL_FULL_ADDRESS} AS full_adress
+FROM address_landing
+"""
+
+HOUSEHOLD_INCOME_SQL = f"""
+WITH a AS (SELECT household_id, {SQL_FULL_ADDRESS} AS full_adress FROM address_landing)
+SELECT CAST(p.household_id AS BIGINT) AS household_id,
+       CAST(AVG(p.year_of_birth) AS FLOAT) AS mean_yob,
+       CAST(SUM(p.income) AS BIGINT) AS household_income,
+       a.full_adress
+FROM person_landing p LEFT JOIN a ON p.household_id = a.household_id
+GROUP BY p.household_id, a.full_adress
+"""
+
+PERSON_ADDRESS_JOIN_SQL = f"""
+WITH a AS (SELECT household_id, {SQL_FULL_ADDRESS} AS full_adress FROM address_landing)
+SELECT p.person_id, p.household_id, p.year_of_birth, p.income, a.full_adress
+FROM person_landing p LEFT JOIN a ON p.household_id = a.household_id
+"""
+
+BRONZE_ADDRESS_LOAD_SQL = "SELECT household_id, street_address, zip_code, location FROM address_landing"
+
+BRONZE_PERSON_LOAD_SQL = "SELECT person_id, household_id, name, year_of_birth, income FROM person_landing"
+
+KEY_RANGE_SLICE_SQL = """
+WITH s AS (SELECT CAST(floor((min(household_id) - 1) / 50000) * 50000 AS BIGINT) AS start FROM address_landing)
+SELECT a.* FROM address_landing a, s
+WHERE a.household_id > s.start AND a.household_id <= s.start + 50000
+"""
+
+SQL_CHUNK = "CAST(floor((household_id - 1) / 50000) * 50000 AS BIGINT)"
+
+ADDRESS_CHUNKS_SQL = f"""
+SELECT {SQL_CHUNK} AS chunk, count(*) AS rows, count(DISTINCT household_id) AS households,
+       min(household_id) AS min_id, max(household_id) AS max_id
+FROM address_landing WHERE household_id IS NOT NULL GROUP BY 1
+"""
+
+SILVER_ADDRESS_REFRESH_SQL = f"""
+SELECT household_id, street_address, zip_code, location, {SQL_FULL_ADDRESS} AS full_adress, {SQL_CHUNK} AS chunk
+FROM address_landing WHERE household_id IS NOT NULL
+"""
+
+INCOME_DENSITY_SQL = """
+SELECT CAST(floor(year_of_birth / 5) * 5 AS BIGINT) AS year_from,
+       CAST(floor(income / 50000) * 50000 AS BIGINT) AS income_from, count(*) AS persons
+FROM person_landing WHERE year_of_birth IS NOT NULL AND income IS NOT NULL GROUP BY 1, 2
+"""
+
+GOLD_INCOME_DENSITY_SQL = f"""
+WITH g AS ({HOUSEHOLD_INCOME_SQL})
+SELECT CAST(floor(mean_yob / 5) * 5 AS BIGINT) AS year_from,
+       CAST(floor(household_income / 100000) * 100000 AS BIGINT) AS income_from, count(*) AS households
+FROM g WHERE mean_yob IS NOT NULL AND household_income IS NOT NULL GROUP BY 1, 2
+"""
+
+HOUSEHOLD_ID_UNION_SQL = """
+SELECT household_id, 'address' AS source FROM address_landing
+UNION ALL SELECT household_id, 'person' AS source FROM person_landing
+"""
+
+ADDRESS_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT household_id, zip_code, location,
+    CASE WHEN {_sql_part('street_address')} IS NULL AND {_sql_part('zip_code')} IS NULL
+              AND {_sql_part('location')} IS NULL THEN 'no_address'
+         WHEN {_sql_part('zip_code')} IS NULL THEN 'missing_zip'
+         WHEN {_sql_part('zip_code')} NOT IN (SELECT zip_code FROM postal_codes) THEN 'unknown_zip'
+    END AS reason
+  FROM address_landing) WHERE reason IS NOT NULL
+"""
+
+PERSON_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT person_id, household_id, year_of_birth, income,
+    CASE WHEN year_of_birth IS NOT NULL AND (year_of_birth < 1900 OR year_of_birth > 2025) THEN 'birth_year_out_of_range'
+         WHEN income < 0 THEN 'negative_income' END AS reason
+  FROM person_landing) WHERE reason IS NOT NULL
+"""
+
+LATEST_PERSON_RECORDS_SQL = """
+SELECT * FROM person_landing
+QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY loaded_at DESC) = 1
+"""
+
+ADDRESS_UPSERT_SQL = f"""
+SELECT household_id, full_adress, street_address, zip_code, location, loaded_at FROM (
+  SELECT *, {SQL_FULL_ADDRESS} AS full_adress FROM address_landing WHERE household_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY loaded_at DESC NULLS LAST, full_adress DESC NULLS LAST,
+  street_address DESC NULLS LAST, zip_code DESC NULLS LAST, location DESC NULLS LAST) = 1
+"""
+
+HOUSEHOLD_MOVES_SQL = f"""
+WITH a AS (SELECT household_id, {SQL_FULL_ADDRESS} AS f, loaded_at FROM address_landing)
+SELECT household_id, count(DISTINCT f) AS addresses, first(f ORDER BY loaded_at DESC, f DESC) AS latest_adress,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM a WHERE f IS NOT NULL GROUP BY household_id HAVING count(DISTINCT f) >= 2
+"""
+
+ORPHAN_HOUSEHOLDS_SQL = """
+WITH a AS (SELECT household_id, count(*) AS n FROM address_landing WHERE household_id IS NOT NULL GROUP BY 1),
+     p AS (SELECT household_id, count(*) AS n FROM person_landing WHERE household_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.household_id, p.household_id) AS household_id,
+       CASE WHEN a.household_id IS NULL THEN 'no_address' ELSE 'no_persons' END AS side,
+       coalesce(a.n, p.n) AS rows
+FROM a FULL OUTER JOIN p ON a.household_id = p.household_id
+WHERE a.household_id IS NULL OR p.household_id IS NULL
+"""
+
+HOUSEHOLD_SIZE_DISTRIBUTION_SQL = """
+WITH s AS (SELECT household_id, count(DISTINCT person_id) AS size FROM person_landing GROUP BY 1)
+SELECT CAST(size AS BIGINT) AS size, count(*) AS households, CAST(size * count(*) AS BIGINT) AS persons
+FROM s GROUP BY size
+"""
+
+ADDRESS_QUALITY_BY_CHUNK_SQL = f"""
+SELECT {SQL_CHUNK} AS chunk, count(*) AS rows,
+  count(*) FILTER (WHERE {_sql_part('street_address')} IS NULL) AS no_street,
+  count(*) FILTER (WHERE {_sql_part('zip_code')} IS NULL) AS no_zip,
+  count(*) FILTER (WHERE {_sql_part('location')} IS NULL) AS no_location,
+  count(*) FILTER (WHERE {SQL_FULL_ADDRESS} IS NULL) AS no_full_adress,
+  count(*) FILTER (WHERE coalesce(street_address <> trim(street_address, {SQL_WHITESPACE}), false)
+                      OR coalesce(zip_code <> trim(zip_code, {SQL_WHITESPACE}), false)
+                      OR coalesce(location <> trim(location, {SQL_WHITESPACE}), false)) AS padded
+FROM address_landing WHERE household_id IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_ADDRESSES_SQL = """
+SELECT household_id, street_address, zip_code, location, count(*) AS deliveries
+FROM address_landing GROUP BY household_id, street_address, zip_code, location
+"""
+
+INCOME_AGE_TREND_SQL = f"""
+WITH r AS ({LATEST_PERSON_RECORDS_SQL}),
+     a AS (SELECT CAST(2025 - year_of_birth AS DOUBLE) AS age, CAST(income AS DOUBLE) AS inc FROM r
+           WHERE income IS NOT NULL AND income >= 0 AND year_of_birth BETWEEN 1950 AND 1995)
+SELECT regr_intercept(inc, age) AS intercept, regr_slope(inc, age) AS slope,
+       CASE WHEN var_pop(age) > 0 THEN regr_r2(inc, age) END AS r2, count(*) AS n
+FROM a
+"""
+
+NUMERIC_SCALARS_SQL = """
+SELECT person_id,
+  CAST(trunc(income / 1000) AS BIGINT) AS income_k_trunc,
+  CAST(round_even(income / 1000, 0) AS BIGINT) AS income_k_even,
+  CASE WHEN year_of_birth IS NULL THEN NULL ELSE CAST(least(greatest(year_of_birth, 1950), 1995) AS INTEGER) END AS yob_clipped,
+  abs(CAST(income AS BIGINT)) AS abs_income,
+  CAST(((person_id % 7) + 7) % 7 AS INTEGER) AS id_mod_7
+FROM person_landing
+"""
