@@ -22,7 +22,7 @@ from strata.operators.asof import asof_join, day_bucket
 from strata.operators.ordering import null_lowest_key
 from strata.operators.sequence import previous_value
 from strata.sources import schemas
-from strata.sources.tables import fresh_location, read_table
+from strata.sources.tables import fresh_location, read_table, write_partitioned
 
 FIRST_MONTH = dt.date(2015, 1, 1)
 LAST_MONTH = dt.date(2026, 12, 1)
@@ -234,7 +234,7 @@ def load_months(
     )
     if months is not None:
         rows = rows.where(F.col("month").isin([F.lit(m).cast("date") for m in months]))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path)
+    write_partitioned(rows, table_path, "month", ["stock_ticket", "timestamp"])
     listed = months if months is not None else _months(first, last)
     present = {r[0] for r in rows.select("month").distinct().collect()}
     empty = spark.createDataFrame([], schemas.HOLDINGS)

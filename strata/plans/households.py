@@ -26,7 +26,7 @@ from strata.operators import versions
 from strata.operators.latest import latest_per_key
 from strata.operators.profile import density, preview, profile
 from strata.sources import schemas
-from strata.sources.tables import fresh_location, read_parquet, read_table
+from strata.sources.tables import fresh_location, read_parquet, read_table, write_partitioned
 
 ADDRESS_PARTS = ("street_address", "zip_code", "location")
 
@@ -114,12 +114,7 @@ def refresh_silver(
     rows = silver_rows(landing, width)
     if chunks is not None:
         rows = rows.where(F.col("chunk").isin([int(c) for c in chunks]))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("chunk")
-        .parquet(silver_path)
-    )
+    write_partitioned(rows, silver_path, "chunk", ["household_id"])
     if chunks is not None:
         present = {r[0] for r in rows.select("chunk").distinct().collect()}
         empty = spark.createDataFrame([], schemas.ADDRESS_SILVER)
