@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import SQL_WHITESPACE
+from strata.functions.keyed_random import keyed_uniform
 from strata.operators import edits, versions
+from strata.operators.profile import preview
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_table
 
@@ -128,6 +130,22 @@ def category_totals(state: DataFrame) -> DataFrame:
     )
 
 
+def random_keys(rows: DataFrame, key: str = "id", buckets: int = 16, seed: int = 42) -> DataFrame:
+    """Per row: CRC-32 of the key's decimal text, its bucket, a random UUID and a keyed uniform draw.
+
+    The checksum and the draw depend only on the key (and seed), so they are the same on any
+    cluster layout; the UUID is a fresh version-4 identifier per row.
+    """
+    crc = F.crc32(F.col(key).cast("string"))
+    return rows.select(
+        F.col(key),
+        crc.alias("crc"),
+        (crc % F.lit(int(buckets))).cast("int").alias("bucket"),
+        F.uuid().alias("row_uuid"),
+        keyed_uniform(seed, "draw", key).alias("draw"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------
@@ -175,6 +193,15 @@ def entry_as_of_version_job(spark: SparkSession, tables_dir: str, version: int |
     return read_edit_version(spark, store, v)
 
 
+def random_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return random_keys(read_table(spark, tables_dir, "entry_base"))
+
+
+def sorted_preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest id, as a run report shows them."""
+    return preview(read_table(spark, tables_dir, "entry_base"), ["id"], n)
+
+
 def current_category_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_totals(apply_entry_updates_job(spark, tables_dir))
 
@@ -279,3 +306,8 @@ SELECT CAST(t.version AS INTEGER) AS version, CASE WHEN t.version = 0 THEN 'inse
        t.rows, coalesce(c.n, 0) AS changed_rows, t.total_amount
 FROM totals t LEFT JOIN changed c ON c.version = t.version
 """
+
+SORTED_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS ordinal, id, category, amount, flag
+FROM entry_base ORDER BY id LIMIT 5
+"""

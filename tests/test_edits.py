@@ -103,3 +103,19 @@ def test_last_version_equals_current(spark):
     entries.write_edit_store(read_table(spark, d, "entry_base"), read_table(spark, d, "entry_updates"), store)
     last = max(r.version for r in entries.edit_history(spark, store).collect())
     assert_same_rows(entries.read_edit_version(spark, store, last), entries.read_edit_version(spark, store).collect())
+
+
+def test_random_keys(spark):
+    import re
+    import zlib
+
+    base = read_table(spark, tables_dir("odd"), "entry_base")
+    rows = entries.random_keys(base).collect()
+    assert len(rows) == base.count()
+    uuid_v4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert len({r.row_uuid for r in rows}) == len(rows) and all(uuid_v4.match(r.row_uuid) for r in rows)
+    for r in rows:
+        assert r.crc == zlib.crc32(str(r.id).encode("utf-8")) and r.bucket == r.crc % 16
+        assert 0.0 <= r.draw < 1.0
+    again = {r.id: r.draw for r in entries.random_keys(base.repartition(7)).collect()}
+    assert all(again[r.id] == r.draw for r in rows)
