@@ -86,10 +86,16 @@ def person_address_join(persons: DataFrame, addresses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def load_bronze(landing: DataFrame, table_path: str, schema) -> DataFrame:
-    """Replace a bronze table with the landing rows under its declared schema (raw values)."""
+def load_bronze(landing: DataFrame, table_path: str, schema, mode: str = "overwrite") -> DataFrame:
+    """Load landing rows into a bronze table under its declared schema (raw values).
+
+    The table is replaced by default, so a rerun leaves the same rows; ``mode="append"`` adds the
+    rows again instead (and a rerun then doubles them).
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
     out = landing.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    out.write.mode("overwrite").parquet(table_path)
+    out.write.mode(mode).parquet(table_path)
     return read_parquet(landing.sparkSession, table_path, schema)
 
 

@@ -177,3 +177,12 @@ def test_address_upsert_is_order_free_and_idempotent(spark):
     from strata.operators.versions import read_version
 
     assert_same_rows(read_version(spark, backward), expected)
+
+
+def test_bronze_load_replaces_unless_appending(spark):
+    landing = read_table(spark, tables_dir("sf0.001"), "person_landing")
+    path = fresh_location(spark, "bronze_modes") + "/persons_bronze"
+    n = landing.count()
+    h.load_bronze(landing, path, schemas.PERSONS_BRONZE)
+    assert h.load_bronze(landing, path, schemas.PERSONS_BRONZE).count() == n
+    assert h.load_bronze(landing, path, schemas.PERSONS_BRONZE, mode="append").count() == 2 * n
