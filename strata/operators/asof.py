@@ -24,9 +24,11 @@ payload, so the result is deterministic. Each left row yields exactly one output
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.ordering import null_lowest_key, null_lowest_sort
 
@@ -45,37 +47,46 @@ def day_bucket(t: Column) -> Column:
     return F.date_trunc("day", t)
 
 
-def asof_join(
-    left: DataFrame,
+@dataclass
+class PreparedRight:
+    """The right side of an as-of join in the operator's internal layout.
+
+    ``summary`` holds the last right row of every (key, bucket). It depends only on the right
+    side, so a caller joining many left batches against one right table (a stream) can compute
+    it once, store it, and reuse it with ``with_summary``.
+    """
+
+    rows: DataFrame
+    summary: DataFrame | None
+    by: list[str]
+    out_types: dict[str, T.DataType]
+    order_names: list[str]
+    bucket_of: Callable[[Column], Column]
+
+    def with_summary(self, summary: DataFrame) -> "PreparedRight":
+        return replace(self, summary=summary)
+
+
+def prepare_right(
     right: DataFrame,
     by: Sequence[str],
-    left_time: str,
     right_time: str,
     right_cols: Sequence[str] | Mapping[str, str],
     tie_break: Sequence[str] = (),
     bucket: Callable[[Column], Column] | None = day_bucket,
-) -> DataFrame:
-    """Backward, inclusive as-of left join of ``right`` onto ``left`` within equal ``by`` keys.
-
-    ``right_cols`` lists the right columns to add (or maps output name -> right column).
-    ``bucket`` maps a time to a coarser bucket used only to spread the work; the result does
-    not depend on it. ``bucket=None`` windows over the whole key instead.
-    """
+) -> PreparedRight:
+    """Validate, key and bucket the right rows; build the per-bucket summary when bucketed."""
     by = list(by)
     out_map = dict(right_cols) if isinstance(right_cols, Mapping) else {c: c for c in right_cols}
-    clash = set(out_map) & set(left.columns)
-    if clash:
-        raise ValueError(f"right columns {sorted(clash)} clash with left columns; rename them")
     keys = [f"{_K}{i}" for i in range(len(by))]
     bucket_of = bucket if bucket is not None else (lambda t: F.lit(0))
     right_types = {f.name: f.dataType for f in right.schema.fields}
-
     payload = F.struct(*[F.col(src).alias(out) for out, src in out_map.items()])
     order_cols = [F.col(right_time), *[F.col(c) for c in tie_break], *[F.col(src) for src in out_map.values()]]
-    r_valid = F.col(right_time).isNotNull()
+    valid = F.col(right_time).isNotNull()
     for k in by:
-        r_valid = r_valid & F.col(k).isNotNull()
-    r = right.where(r_valid).select(
+        valid = valid & F.col(k).isNotNull()
+    rows = right.where(valid).select(
         *[F.col(k).alias(kk) for k, kk in zip(by, keys)],
         F.col(right_time).alias(_T),
         bucket_of(F.col(right_time)).alias(_B),
@@ -83,35 +94,72 @@ def asof_join(
         *[c.alias(f"{_O}{i}") for i, c in enumerate(order_cols)],
     )
     order_names = [f"{_O}{i}" for i in range(len(order_cols))]
+    summary = None
+    if bucket is not None:
+        summary = rows.groupBy(*keys, _B).agg(F.max_by(F.col(_P), null_lowest_key(*order_names)).alias(_P))
+    return PreparedRight(
+        rows=rows,
+        summary=summary,
+        by=by,
+        out_types={o: right_types[src] for o, src in out_map.items()},
+        order_names=order_names,
+        bucket_of=bucket_of,
+    )
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_time: str,
+    right_time: str,
+    right_cols: Sequence[str] | Mapping[str, str],
+    tie_break: Sequence[str] = (),
+    bucket: Callable[[Column], Column] | None = day_bucket,
+) -> DataFrame:
+    """Backward, inclusive as-of left join of ``right`` onto ``left`` within equal ``by`` keys.
 
+    ``right_cols`` lists the right columns to add (or maps output name -> right column).
+    ``bucket`` maps a time to a coarser bucket used only to spread the work; the result does
+    not depend on it. ``bucket=None`` windows over the whole key instead.
+    """
+    return asof_join_prepared(left, prepare_right(right, by, right_time, right_cols, tie_break, bucket), left_time)
+
+
+def asof_join_prepared(left: DataFrame, prepared: PreparedRight, left_time: str) -> DataFrame:
+    """``asof_join`` against a right side already passed through ``prepare_right``."""
+    by = prepared.by
+    keys = [f"{_K}{i}" for i in range(len(by))]
+    clash = set(prepared.out_types) & set(left.columns)
+    if clash:
+        raise ValueError(f"right columns {sorted(clash)} clash with left columns; rename them")
+    left_cols = left.columns
     l_valid = F.col(left_time).isNotNull()
     for k in by:
         l_valid = l_valid & F.col(k).isNotNull()
-    left_cols = left.columns
     l_ok = left.where(l_valid).select(
         *[F.col(f"`{c}`") for c in left_cols],
         *[F.col(k).alias(kk) for k, kk in zip(by, keys)],
         F.col(left_time).alias(_T),
-        bucket_of(F.col(left_time)).alias(_B),
+        prepared.bucket_of(F.col(left_time)).alias(_B),
     )
     l_bad = left.where(~l_valid)
 
     # 1. in-bucket match over the buckets that hold left rows
     left_buckets = l_ok.select(*keys, _B).distinct()
-    r_in = r.join(left_buckets, on=[*keys, _B], how="left_semi")
+    r_in = prepared.rows.join(left_buckets, on=[*keys, _B], how="left_semi")
     u = l_ok.withColumn(_S, F.lit(1)).unionByName(r_in.withColumn(_S, F.lit(0)), allowMissingColumns=True)
     w = (
         Window.partitionBy(*keys, _B)
-        .orderBy(F.col(_T), F.col(_S), *null_lowest_sort(*order_names))
+        .orderBy(F.col(_T), F.col(_S), *null_lowest_sort(*prepared.order_names))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = u.withColumn(_PI, F.last(F.col(_P), ignorenulls=True).over(w)).where(F.col(_S) == 1)
 
-    if bucket is not None:
+    if prepared.summary is not None:
         # 2. carry-in from strictly earlier buckets
-        summary = r.groupBy(*keys, _B).agg(F.max_by(F.col(_P), null_lowest_key(*order_names)).alias(_P))
         frame = left_buckets.withColumn(_S, F.lit(0)).unionByName(
-            summary.withColumn(_S, F.lit(1)), allowMissingColumns=True
+            prepared.summary.withColumn(_S, F.lit(1)), allowMissingColumns=True
         )
         wc = (
             Window.partitionBy(*keys)
@@ -131,10 +179,10 @@ def asof_join(
 
     out = matched.select(
         *[F.col(f"`{c}`") for c in left_cols],
-        *[F.col(f"{_P}.`{o}`").alias(o) for o in out_map],
+        *[F.col(f"{_P}.`{o}`").alias(o) for o in prepared.out_types],
     )
     missing = l_bad.select(
         *[F.col(f"`{c}`") for c in left_cols],
-        *[F.lit(None).cast(right_types[src]).alias(o) for o, src in out_map.items()],
+        *[F.lit(None).cast(t).alias(o) for o, t in prepared.out_types.items()],
     )
     return out.unionByName(missing)

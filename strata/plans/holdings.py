@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.asof import asof_join, day_bucket
+from strata.operators.asof import PreparedRight, asof_join, asof_join_prepared, day_bucket, prepare_right
 from strata.operators.ordering import null_lowest_key
 from strata.operators.sequence import previous_value
 from strata.sources import schemas
@@ -66,6 +66,20 @@ def _payout(dividends: DataFrame, holdings: DataFrame, with_match: bool, bucket=
     return joined.withColumn("dividend_amount", (F.col("amount") * F.col("holding")).cast("double"))
 
 
+def prepare_holdings(holdings: DataFrame, bucket=day_bucket) -> PreparedRight:
+    """Holdings laid out as the right side of the payout join (reusable across dividend batches)."""
+    return prepare_right(holdings, ["stock_ticket"], "timestamp", {"holding": "holding"}, TIE_BREAK, bucket)
+
+
+def pay_dividends(dividends: DataFrame, prepared: PreparedRight) -> DataFrame:
+    """``dividend_payout`` against holdings prepared once with ``prepare_holdings``."""
+    left = dividends.select("timestamp", "stock_ticket", "amount")
+    joined = asof_join_prepared(left, prepared, "timestamp")
+    return joined.withColumn("dividend_amount", (F.col("amount") * F.col("holding")).cast("double")).select(
+        "timestamp", "stock_ticket", "amount", "holding", "dividend_amount"
+    )
+
+
 def dividend_payout(dividends: DataFrame, holdings: DataFrame, bucket=day_bucket) -> DataFrame:
     """Each dividend with the holding in force at its date and ``dividend_amount`` = amount x holding.
 

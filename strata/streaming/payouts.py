@@ -1,8 +1,11 @@
 """Dividends paid as they arrive on a stream, joined as-of to a static holdings table.
 
 Window functions are not allowed on a streaming DataFrame, so each micro-batch of dividends is
-handed to ``foreachBatch`` and paid with the batch as-of join. The batch's payouts are written
-to ``output/batch=N`` with overwrite: a retried batch replaces its own rows, and the checkpoint
+handed to ``foreachBatch`` and paid with the batch as-of join. The holdings side is prepared
+once before the stream starts: its per-(symbol, day) summary, which the join uses to carry
+positions in from earlier days, is written next to the checkpoint, so a micro-batch only reads
+the holdings of the days its dividends fall on. The batch's payouts are written to
+``output/batch=N`` with overwrite: a retried batch replaces its own rows, and the checkpoint
 makes a restarted query resume after the last committed batch, so each dividend is paid once.
 """
 
@@ -10,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.holdings import dividend_payout
+from strata.plans.holdings import pay_dividends, prepare_holdings
 from strata.sources import schemas
 
 PAYOUT_DDL = "timestamp TIMESTAMP_NTZ, stock_ticket STRING, amount DOUBLE, holding BIGINT, dividend_amount DOUBLE"
@@ -30,8 +33,13 @@ def run_payout_stream(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     dividends = reader.parquet(dividend_source)
 
+    prepared = prepare_holdings(holdings)
+    summary_path = f"{checkpoint}_holdings_summary"
+    prepared.summary.write.mode("overwrite").parquet(summary_path)
+    prepared = prepared.with_summary(spark.read.parquet(summary_path))
+
     def pay(batch: DataFrame, batch_id: int) -> None:
-        dividend_payout(batch, holdings).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        pay_dividends(batch, prepared).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     query = (
         dividends.writeStream.foreachBatch(pay)
