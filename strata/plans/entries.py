@@ -85,10 +85,13 @@ def conditional_update(base: DataFrame, store: str) -> DataFrame:
 
 
 def write_edit_store(base: DataFrame, updates: DataFrame, store: str) -> None:
-    """Version 0 (the base table) plus the classified edit journal, partitioned by batch."""
+    """Version 0 (the base table), the classified edit journal partitioned by batch (one
+    version per batch), and the rejected edits as a quarantine table."""
+    spark = base.sparkSession
     base.write.mode("overwrite").parquet(f"{store}/base")
-    stored_base = base.sparkSession.read.schema(base.schema).parquet(f"{store}/base")
+    stored_base = spark.read.schema(base.schema).parquet(f"{store}/base")
     edits.write_journal(edits.classify_edits(updates, stored_base, EDITABLE), f"{store}/journal")
+    edit_rejects(spark, store).write.mode("overwrite").parquet(f"{store}/rejects")
 
 
 def read_base(spark: SparkSession, store: str) -> DataFrame:
@@ -106,6 +109,7 @@ def read_edit_version(spark: SparkSession, store: str, version: int | None = Non
 
 
 def edit_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """Edits that cannot be applied, with the first reason that applies."""
     return read_journal(spark, store).where(F.col("reason").isNotNull()).select(
         "update_id", "id", "column_name", "new_value", "batch_id", "reason"
     )
@@ -180,7 +184,8 @@ def apply_entry_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entry_update_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edit_rejects(spark, _edit_store(spark, tables_dir))
+    store = _edit_store(spark, tables_dir)
+    return spark.read.parquet(f"{store}/rejects")
 
 
 def entry_version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.keyed_random import keyed_normal, keyed_randint, keyed_uniform, permute
 from strata.functions.numeric import clamp
 from strata.operators.numbering import number_rows
-from strata.operators.profile import preview, profile
+from strata.operators.profile import preview, profile, write_report
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_parquet, read_table
 
@@ -136,8 +136,14 @@ def simulate_bronze(postal_codes: DataFrame, n: int, warehouse: str, lo: int = 1
     persons.write.mode("overwrite").parquet(f"{warehouse}/persons_bronze")
     persons_stored = read_parquet(spark, f"{warehouse}/persons_bronze", schemas.PERSONS_BRONZE)
     report = {
-        "adress_bronze": (profile(stored, "adress_bronze"), preview(stored, ["household_id"], 5)),
-        "persons_bronze": (profile(persons_stored, "persons_bronze"), preview(persons_stored, ["person_id"], 5)),
+        name: (
+            write_report(profile(table, name), f"{warehouse}/{name}_profile"),
+            write_report(preview(table, [key], 5), f"{warehouse}/{name}_preview"),
+        )
+        for name, table, key in (
+            ("adress_bronze", stored, "household_id"),
+            ("persons_bronze", persons_stored, "person_id"),
+        )
     }
     return persons_stored, report
 

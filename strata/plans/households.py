@@ -24,7 +24,7 @@ from strata.functions.numeric import clamp, half_even_div, trunc_div
 from strata.functions.text import SQL_WHITESPACE, is_missing, normalize_address, part, strip_ws
 from strata.operators import versions
 from strata.operators.latest import latest_per_key
-from strata.operators.profile import density, preview, profile
+from strata.operators.profile import density, preview, profile, write_report
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_parquet, read_table, write_partitioned
 
@@ -96,7 +96,9 @@ def load_bronze(landing: DataFrame, table_path: str, schema, mode: str = "overwr
         raise ValueError("mode must be 'overwrite' or 'append'")
     out = landing.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     out.write.mode(mode).parquet(table_path)
-    return read_parquet(landing.sparkSession, table_path, schema)
+    stored = read_parquet(landing.sparkSession, table_path, schema)
+    write_report(profile(stored, table_path.rstrip("/").rsplit("/", 1)[-1]), f"{table_path}_profile")
+    return stored
 
 
 def silver_rows(landing: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -128,12 +130,13 @@ def refresh_silver(
             empty.write.mode("overwrite").parquet(f"{silver_path}/chunk={c}")
     silver = read_silver(spark, silver_path)
     written = silver if chunks is None else silver.where(F.col("chunk").isin([int(c) for c in chunks]))
-    return written.groupBy("chunk").agg(F.count(F.lit(1)).alias("num_rows")).select(
+    report = written.groupBy("chunk").agg(F.count(F.lit(1)).alias("num_rows")).select(
         "chunk",
         "num_rows",
         F.lit(len(schemas.ADDRESS_SILVER.fields) + 1).alias("num_columns"),
         F.array(*[F.lit(n) for n in [*schemas.ADDRESS_SILVER.fieldNames(), "chunk"]]).alias("columns"),
     )
+    return write_report(report, f"{silver_path}_chunk_profiles")
 
 
 SILVER_TABLE = T.StructType([*schemas.ADDRESS_SILVER.fields, T.StructField("chunk", T.LongType())])
@@ -167,10 +170,11 @@ def refresh_silver_and_gold(
     gold = household_income(persons_bronze, silver)
     gold.write.mode("overwrite").parquet(gold_path)
     stored = read_parquet(spark, gold_path, schemas.HOUSEHOLD_GOLD)
+    order = [F.col("household_id").asc_nulls_last(), F.col("full_adress").asc_nulls_last()]
     return RefreshResult(
         gold=stored,
-        profile=profile(stored, "household_gold"),
-        preview=preview(stored, [F.col("household_id").asc_nulls_last(), F.col("full_adress").asc_nulls_last()], 5),
+        profile=write_report(profile(stored, "household_gold"), f"{gold_path}_profile"),
+        preview=write_report(preview(stored, order, 5), f"{gold_path}_preview"),
         silver_profile=silver_profile,
     )
 
