@@ -173,6 +173,14 @@ def month_end_positions(holdings: DataFrame, last_month: dt.date = LAST_MONTH) -
     )
 
 
+def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
+    """Symbols holding a position and total position value at each month end."""
+    return positions.groupBy("month").agg(
+        F.count("holding").alias("symbols"),
+        F.sum("position_value").alias("total_value"),
+    )
+
+
 def holding_changes(holdings: DataFrame) -> DataFrame:
     """Effective holding at each distinct (symbol, time), the previous one and the change."""
     eff = (
@@ -332,6 +340,10 @@ def month_end_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_end_positions(_holdings(spark, tables_dir))
 
 
+def portfolio_value_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio_value_by_month(month_end_positions_job(spark, tables_dir))
+
+
 def holding_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holding_changes(_holdings(spark, tables_dir))
 
@@ -472,3 +484,8 @@ SELECT stock_ticket, date_trunc('day', timestamp) AS window_start,
        count(*) AS updates, max(holding) AS max_holding
 FROM holdings WHERE stock_ticket IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2, 3
 """
+
+PORTFOLIO_VALUE_BY_MONTH_SQL = f"""
+SELECT month, count(holding) AS symbols, sum(position_value) AS total_value
+FROM ({MONTH_END_POSITIONS_SQL}) GROUP BY month
+"""

@@ -470,6 +470,32 @@ def gold_income_density(gold: DataFrame, year_width: int = 5, income_width: int
     return density(gold, "mean_yob", "household_income", year_width, income_width, "year_from", "income_from", "households")
 
 
+def income_by_county(persons: DataFrame, addresses: DataFrame, postal_codes: DataFrame) -> DataFrame:
+    """Households, persons and income per county of the household's current address.
+
+    Persons are current records (latest delivery per person). A household's county comes from
+    the postal code of its current address (latest delivery, ties to the greatest full
+    address), looked up exactly in the postal code list; households without an address or with
+    an unknown postal code fall under a NULL county. Persons are aggregated per household and
+    addresses reduced to one per household before any join.
+    """
+    per_household = latest_person_records(persons).groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("__persons"), F.sum(F.col("income").cast("long")).alias("__income")
+    )
+    homes = current_addresses(addresses).select("household_id", part("zip_code").alias("__zip"))
+    counties = postal_codes.select(F.col("zip_code").alias("__zip"), "county")
+    located = homes.join(counties, on="__zip", how="left").select("household_id", "county")
+    return (
+        per_household.join(located, on="household_id", how="left")
+        .groupBy("county")
+        .agg(
+            F.count(F.lit(1)).alias("households"),
+            F.sum("__persons").alias("persons"),
+            F.sum("__income").alias("total_income"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------
@@ -601,6 +627,10 @@ def income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_density(_persons(spark, tables_dir))
 
 
+def household_income_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income_by_county(_persons(spark, tables_dir), _addresses(spark, tables_dir), read_table(spark, tables_dir, "postal_codes"))
+
+
 def gold_income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_income_density(household_income_job(spark, tables_dir))
 
@@ -770,3 +800,13 @@ SELECT person_id,
   CAST(((person_id % 7) + 7) % 7 AS INTEGER) AS id_mod_7
 FROM person_landing
 """
+
+HOUSEHOLD_INCOME_BY_COUNTY_SQL = f"""
+WITH p AS ({LATEST_PERSON_RECORDS_SQL}),
+ph AS (SELECT household_id, count(*) AS n, sum(income) AS inc FROM p GROUP BY household_id),
+home AS (SELECT household_id, {_sql_part('zip_code')} AS zip FROM ({ADDRESS_UPSERT_SQL}))
+SELECT c.county, count(*) AS households, CAST(sum(ph.n) AS BIGINT) AS persons, CAST(sum(ph.inc) AS BIGINT) AS total_income
+FROM ph LEFT JOIN home ON ph.household_id = home.household_id
+LEFT JOIN postal_codes c ON c.zip_code = home.zip
+GROUP BY c.county
+"""
