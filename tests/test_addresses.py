@@ -7,7 +7,7 @@ import pytest
 from strata.functions.text import WHITESPACE, normalize_address, strip_ws
 
 CASES = [
-    # the four rows of the original pipeline's own test
+    # complete address, postal code only, street with place, place only
     ("Storgata 4", "0155", "Oslo", "storgata 4, 0155 oslo"),
     (None, "0554", None, "0554"),
     ("Hovedveien 12B", None, "Trondheim", "hovedveien 12b, trondheim"),

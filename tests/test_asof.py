@@ -24,7 +24,7 @@ def test_edge_cases(spark, bucket):
     assert_same_rows(out, LEFT)
 
 
-# Holdings of the demo notebook: three symbols on the 1st and 15th of January-October 2023.
+# Made-up holdings: three symbols on the 1st and 15th of January-October 2023.
 DEMO_HOLDINGS = {
     "AAPL": [10, 10, 12, 12, 17, 20, 15, 15, 20, 20, 20, 20, 25, 25, 25, 25, 30, 30, 30, 30],
     "GOOGL": [5, 5, 6, 6, 5, 8, 9, 7, 8, 8, 8, 8, 9, 9, 9, 9, 10, 10, 10, 10],
