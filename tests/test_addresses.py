@@ -6,6 +6,7 @@ import pytest
 
 from strata.functions.text import WHITESPACE, normalize_address, strip_ws
 
+# Made-up addresses for the test.
 CASES = [
     # complete address, postal code only, street with place, place only
     ("Storgata 4", "0155", "Oslo", "storgata 4, 0155 oslo"),
