@@ -4,15 +4,16 @@ Spark has no public as-of join, and a plain ``Window.partitionBy(key)`` would so
 a hot key in a single task. This operator splits time into buckets so the work is spread over
 (key, bucket) pairs:
 
-1. **In-bucket match.** Right rows of the buckets that hold left rows (a semi join against
-   the distinct left (key, bucket) pairs) are unioned with the left rows and scanned once by
-   a window over (key, bucket) ordered by time; ``last(payload, ignorenulls)`` gives each left
-   row the latest right row at or before it *in its own bucket*.
-2. **Carry-in.** The last right row of every (key, bucket) comes from a grouped ``max_by``,
-   which Spark pre-aggregates map-side, so a hot key costs one row per bucket and task. A
-   window over these summaries per key (one row per bucket, bounded by the time range) gives
-   each left bucket the latest right row of any strictly earlier bucket.
-3. The in-bucket match wins; otherwise the carried row is used.
+1. **Which right buckets matter.** The distinct (key, bucket) pairs of the right side (a hash
+   aggregate, pre-aggregated map-side, so a hot key costs one row per bucket and task) and the
+   left buckets go through a window per key (one row per bucket, bounded by the time range)
+   that names, for each left bucket, the nearest strictly earlier bucket holding right rows.
+2. **One window.** A small mapping sends the right rows of each left bucket, and of that
+   bucket's nearest earlier non-empty bucket, to the left bucket (one join, broadcast when
+   small; no other right row is read further). Unioned with the left rows, they are scanned
+   once by a window over (key, target bucket) ordered by time: earlier-bucket rows sort before
+   every row of the target bucket, so ``last(payload, ignorenulls)`` gives each left row the
+   latest right row at or before it.
 
 The right columns travel packed in one struct, so a matched row whose value is NULL stays
 NULL rather than reaching further back. Right rows with a NULL key or time never match; left
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ordering import null_lowest_key, null_lowest_sort
+from strata.operators.ordering import null_lowest_sort
 
 _K = "__aj_k"
 _T = "__aj_t"
@@ -38,33 +39,37 @@ _B = "__aj_b"
 _S = "__aj_side"
 _P = "__aj_payload"
 _O = "__aj_order"
-_PI = "__aj_in"
-_PC = "__aj_carry"
+_SRC = "__aj_source_bucket"
+_TGT = "__aj_target_bucket"
 
 
 def day_bucket(t: Column) -> Column:
-    """Default time bucket for timestamps: the calendar day."""
-    return F.date_trunc("day", t)
+    """Default time bucket for timestamps: the calendar day, as a DATE.
+
+    A cast to DATE is cheap for TIMESTAMP_NTZ (no time-zone rules per row), unlike date_trunc;
+    any monotone bucket gives the same join result.
+    """
+    return t.cast("date")
 
 
 @dataclass
 class PreparedRight:
     """The right side of an as-of join in the operator's internal layout.
 
-    ``summary`` holds the last right row of every (key, bucket). It depends only on the right
-    side, so a caller joining many left batches against one right table (a stream) can compute
-    it once, store it, and reuse it with ``with_summary``.
+    ``buckets`` holds the distinct (key, bucket) pairs of the right rows. It depends only on the
+    right side, so a caller joining many left batches against one right table (a stream) can
+    compute it once, store it, and reuse it with ``with_buckets``.
     """
 
     rows: DataFrame
-    summary: DataFrame | None
+    buckets: DataFrame | None
     by: list[str]
     out_types: dict[str, T.DataType]
     order_names: list[str]
     bucket_of: Callable[[Column], Column]
 
-    def with_summary(self, summary: DataFrame) -> "PreparedRight":
-        return replace(self, summary=summary)
+    def with_buckets(self, buckets: DataFrame) -> "PreparedRight":
+        return replace(self, buckets=buckets)
 
 
 def prepare_right(
@@ -75,7 +80,7 @@ def prepare_right(
     tie_break: Sequence[str] = (),
     bucket: Callable[[Column], Column] | None = day_bucket,
 ) -> PreparedRight:
-    """Validate, key and bucket the right rows; build the per-bucket summary when bucketed."""
+    """Validate, key and bucket the right rows; list their (key, bucket) pairs when bucketed."""
     by = list(by)
     out_map = dict(right_cols) if isinstance(right_cols, Mapping) else {c: c for c in right_cols}
     keys = [f"{_K}{i}" for i in range(len(by))]
@@ -94,12 +99,10 @@ def prepare_right(
         *[c.alias(f"{_O}{i}") for i, c in enumerate(order_cols)],
     )
     order_names = [f"{_O}{i}" for i in range(len(order_cols))]
-    summary = None
-    if bucket is not None:
-        summary = rows.groupBy(*keys, _B).agg(F.max_by(F.col(_P), null_lowest_key(*order_names)).alias(_P))
+    buckets = rows.select(*keys, _B).distinct() if bucket is not None else None
     return PreparedRight(
         rows=rows,
-        summary=summary,
+        buckets=buckets,
         by=by,
         out_types={o: right_types[src] for o, src in out_map.items()},
         order_names=order_names,
@@ -145,37 +148,38 @@ def asof_join_prepared(left: DataFrame, prepared: PreparedRight, left_time: str)
     )
     l_bad = left.where(~l_valid)
 
-    # 1. in-bucket match over the buckets that hold left rows
     left_buckets = l_ok.select(*keys, _B).distinct()
-    r_in = prepared.rows.join(left_buckets, on=[*keys, _B], how="left_semi")
-    u = l_ok.withColumn(_S, F.lit(1)).unionByName(r_in.withColumn(_S, F.lit(0)), allowMissingColumns=True)
-    w = (
-        Window.partitionBy(*keys, _B)
-        .orderBy(F.col(_T), F.col(_S), *null_lowest_sort(*prepared.order_names))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = u.withColumn(_PI, F.last(F.col(_P), ignorenulls=True).over(w)).where(F.col(_S) == 1)
-
-    if prepared.summary is not None:
-        # 2. carry-in from strictly earlier buckets
+    mapping = left_buckets.select(*keys, F.col(_B).alias(_SRC), F.col(_B).alias(_TGT))
+    if prepared.buckets is not None:
+        # 1. nearest strictly earlier bucket with right rows, for every left bucket
         frame = left_buckets.withColumn(_S, F.lit(0)).unionByName(
-            prepared.summary.withColumn(_S, F.lit(1)), allowMissingColumns=True
+            prepared.buckets.withColumn(_S, F.lit(1)), allowMissingColumns=True
         )
         wc = (
             Window.partitionBy(*keys)
             .orderBy(F.col(_B), F.col(_S))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        carried = (
-            frame.withColumn(_PC, F.last(F.col(_P), ignorenulls=True).over(wc))
-            .where(F.col(_S) == 0)
-            .select(*keys, _B, _PC)
+        previous = (
+            frame.withColumn(_SRC, F.last(F.when(F.col(_S) == 1, F.col(_B)), ignorenulls=True).over(wc))
+            .where((F.col(_S) == 0) & F.col(_SRC).isNotNull())
+            .select(*keys, _SRC, F.col(_B).alias(_TGT))
         )
-        matched = matched.join(carried, on=[*keys, _B], how="left").withColumn(
-            _P, F.coalesce(F.col(_PI), F.col(_PC))
-        )
-    else:
-        matched = matched.withColumn(_P, F.col(_PI))
+        mapping = mapping.unionByName(previous)
+
+    # 2. right rows of the mapped buckets, re-keyed to the left bucket they serve, in one window
+    r_sel = (
+        prepared.rows.join(mapping.withColumnRenamed(_SRC, _B), on=[*keys, _B], how="inner")
+        .withColumn(_B, F.col(_TGT))
+        .drop(_TGT)
+    )
+    u = l_ok.withColumn(_S, F.lit(1)).unionByName(r_sel.withColumn(_S, F.lit(0)), allowMissingColumns=True)
+    w = (
+        Window.partitionBy(*keys, _B)
+        .orderBy(F.col(_T), F.col(_S), *null_lowest_sort(*prepared.order_names))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    matched = u.withColumn(_P, F.last(F.col(_P), ignorenulls=True).over(w)).where(F.col(_S) == 1)
 
     out = matched.select(
         *[F.col(f"`{c}`") for c in left_cols],

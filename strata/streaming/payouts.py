@@ -2,9 +2,9 @@
 
 Window functions are not allowed on a streaming DataFrame, so each micro-batch of dividends is
 handed to ``foreachBatch`` and paid with the batch as-of join. The holdings side is prepared
-once before the stream starts: its per-(symbol, day) summary, which the join uses to carry
-positions in from earlier days, is written next to the checkpoint, so a micro-batch only reads
-the holdings of the days its dividends fall on. The batch's payouts are written to
+once before the stream starts: the list of (symbol, day) pairs holding rows, which the join
+uses to find the day a position is carried in from, is written next to the checkpoint, so a
+micro-batch only reads the holdings of the days it needs. The batch's payouts are written to
 ``output/batch=N`` with overwrite: a retried batch replaces its own rows, and the checkpoint
 makes a restarted query resume after the last committed batch, so each dividend is paid once.
 """
@@ -34,9 +34,9 @@ def run_payout_stream(
     dividends = reader.parquet(dividend_source)
 
     prepared = prepare_holdings(holdings)
-    summary_path = f"{checkpoint}_holdings_summary"
-    prepared.summary.write.mode("overwrite").parquet(summary_path)
-    prepared = prepared.with_summary(spark.read.parquet(summary_path))
+    buckets_path = f"{checkpoint}_holdings_days"
+    prepared.buckets.write.mode("overwrite").parquet(buckets_path)
+    prepared = prepared.with_buckets(spark.read.parquet(buckets_path))
 
     def pay(batch: DataFrame, batch_id: int) -> None:
         pay_dividends(batch, prepared).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
