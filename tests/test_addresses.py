@@ -51,3 +51,31 @@ def test_strip_matches_python(spark):
     texts = [" a ", "\t\nb ", " c d　", "", None, "x\x1f"]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t STRING").select(strip_ws("t")).collect()]
     assert got == [None if t is None else t.strip() for t in texts]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_ALPHABET = "abcXYZæøåÆØÅ019 ,-" + WHITESPACE
+_PART = st.one_of(st.none(), st.text(alphabet=_ALPHABET, max_size=12))
+
+
+def _python_rule(street, zip_code, place):
+    """The normalisation rule written directly in Python."""
+
+    def part(x):
+        x = None if x is None else x.strip()
+        return x or None
+
+    s, z, p = part(street), part(zip_code), part(place)
+    tail = " ".join(v for v in (z, p.lower() if p else None) if v) or None
+    full = ", ".join(v for v in (s.lower() if s else None, tail) if v).strip(", ")
+    return full or None
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(_PART, _PART, _PART), min_size=50, max_size=200))
+def test_matches_python_rule(spark, rows):
+    df = spark.createDataFrame(rows, "street_address STRING, zip_code STRING, location STRING")
+    got = [r[0] for r in df.select(normalize_address("street_address", "zip_code", "location")).collect()]
+    assert got == [_python_rule(*r) for r in rows]

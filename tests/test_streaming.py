@@ -58,9 +58,14 @@ def test_payout_stream_equals_batch(spark):
     d = tables_dir("odd")
     dividends, holdings = read_table(spark, d, "dividends"), read_table(spark, d, "holdings")
     area = fresh_location(spark, "payout_test")
-    _arrive(dividends, f"{area}/source", 3, "timestamp")
-    payouts.run_payout_stream(spark, f"{area}/source", holdings, f"{area}/out", f"{area}/cp", 1)
-    payouts.run_payout_stream(spark, f"{area}/source", holdings, f"{area}/out", f"{area}/cp", 1)
+    paths = _arrive(dividends, fresh_location(spark, "payout_files"), 4, "timestamp")
+    source = f"{area}/source"
+    os.makedirs(local_path(source))
+    # half the files arrive, the stream runs and stops; the rest arrive and it resumes
+    for wave in (paths[:2], paths[2:], []):
+        for p in wave:
+            os.rename(p, os.path.join(local_path(source), os.path.basename(p)))
+        payouts.run_payout_stream(spark, source, holdings, f"{area}/out", f"{area}/cp", 1)
     assert_same_rows(payouts.read_payouts(spark, f"{area}/out"), dividend_payout(dividends, holdings).collect())
 
 
