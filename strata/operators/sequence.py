@@ -26,22 +26,26 @@ def previous_value(
     value: str,
     out: str,
     bucket: Callable[[Column], Column] | None = None,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row in ``order`` within ``by`` (NULL for the first).
 
     ``order`` must be unique within a key. ``bucket`` maps the order column to a coarser
-    bucket (for example the month of a timestamp) that splits hot keys across tasks.
+    bucket (for example the month of a timestamp) that splits hot keys across tasks;
+    ``bucket_col`` names a column that already holds it, so a frame partitioned by
+    (by, bucket) is not shuffled again.
     """
     by = list(by)
-    if bucket is None:
+    if bucket is None and bucket_col is None:
         w = Window.partitionBy(*by).orderBy(F.col(order))
         return df.withColumn(out, F.lag(F.col(value)).over(w))
-    d = df.withColumn(_B, bucket(F.col(order)))
-    w = Window.partitionBy(*by, _B).orderBy(F.col(order))
+    b = bucket_col or _B
+    d = df if bucket_col else df.withColumn(_B, bucket(F.col(order)))
+    w = Window.partitionBy(*by, b).orderBy(F.col(order))
     d = d.withColumn(_LAG, F.lag(F.col(value)).over(w)).withColumn(_FIRST, F.row_number().over(w) == 1)
-    last = d.groupBy(*by, _B).agg(F.max_by(F.col(value), F.col(order)).alias(_LAST))
-    wk = Window.partitionBy(*by).orderBy(F.col(_B))
-    prev = last.withColumn(_PREV_LAST, F.lag(F.col(_LAST)).over(wk)).select(*by, _B, _PREV_LAST)
-    d = d.join(prev, on=[*by, _B], how="left")
+    last = d.groupBy(*by, b).agg(F.max_by(F.col(value), F.col(order)).alias(_LAST))
+    wk = Window.partitionBy(*by).orderBy(F.col(b))
+    prev = last.withColumn(_PREV_LAST, F.lag(F.col(_LAST)).over(wk)).select(*by, b, _PREV_LAST)
+    d = d.join(prev, on=[*by, b], how="left")
     d = d.withColumn(out, F.when(F.col(_FIRST), F.col(_PREV_LAST)).otherwise(F.col(_LAG)))
-    return d.drop(_B, _FIRST, _LAG, _PREV_LAST)
+    return d.drop(_FIRST, _LAG, _PREV_LAST, *([] if bucket_col else [_B]))

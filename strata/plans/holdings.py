@@ -183,16 +183,23 @@ def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
 
 
 def holding_changes(holdings: DataFrame) -> DataFrame:
-    """Effective holding at each distinct (symbol, time), the previous one and the change."""
-    eff = (
-        _valid(holdings)
-        .groupBy("stock_ticket", "timestamp")
-        .agg(
-            F.max_by("holding", null_lowest_key(*TIE_BREAK)).alias("holding"),
-            (F.count(F.lit(1)) - 1).alias("corrections"),
-        )
+    """Effective holding at each distinct (symbol, time), the previous one and the change.
+
+    One window pass over (symbol, month) ordered by (time, arrival, holding) marks the last row
+    of each time as the effective one and counts the rows at that time; the lag to the
+    previous time then runs on the effective rows under the same partitioning, carrying the
+    previous month's last holding into each month's first row.
+    """
+    rows = _valid(holdings).withColumn("__m", month_bucket(F.col("timestamp")))
+    ordered = Window.partitionBy("stock_ticket", "__m").orderBy(
+        F.col("timestamp"), *[F.col(c).asc_nulls_first() for c in (*TIE_BREAK, "stock_value")]
+    )
+    same_time = Window.partitionBy("stock_ticket", "__m", "timestamp")
+    marked = rows.withColumn("__next", F.lead("timestamp").over(ordered)).withColumn(
+        "corrections", F.count(F.lit(1)).over(same_time) - 1
     )
-    out = previous_value(eff, ["stock_ticket"], "timestamp", "holding", "prev_holding", bucket=month_bucket)
+    eff = marked.where(F.col("__next").isNull() | (F.col("__next") != F.col("timestamp")))
+    out = previous_value(eff, ["stock_ticket"], "timestamp", "holding", "prev_holding", bucket_col="__m")
     return out.select(
         "stock_ticket",
         "timestamp",
