@@ -75,6 +75,19 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     )
 
 
+def partitioned_layout(df: DataFrame, by: str, spread: list[str] | None = None, tasks: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on (by, spread..., row hash) into ``tasks`` pieces of about equal size.
+
+    Each piece holds a contiguous run of ``by`` values, so writing it partitioned by ``by`` gives
+    about one file per value plus one per piece; a value holding a large share of the rows is
+    split over several pieces, and small inputs still use every core.
+    """
+    spark = df.sparkSession
+    n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    keys = [F.col(by), *[F.col(c) for c in (spread or [])], F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+    return df.repartitionByRange(int(n), *keys)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -83,17 +96,9 @@ def write_partitioned(
     dynamic: bool = True,
     tasks: int | None = None,
 ) -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions present when ``dynamic``.
-
-    Rows are range-partitioned on (by, spread..., row hash) into ``tasks`` pieces of about equal
-    size: each task writes a contiguous run of partition values, so the table gets about one file
-    per partition value plus one per task, a partition value holding a large share of the rows
-    is split over several tasks, and small inputs still use every core.
-    """
-    spark = df.sparkSession
-    n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    keys = [F.col(by), *[F.col(c) for c in (spread or [])], F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
-    writer = df.repartitionByRange(int(n), *keys).write.mode("overwrite")
+    """Write ``df`` partitioned by ``by`` in ``partitioned_layout``; with ``dynamic`` only the
+    partitions present in ``df`` are replaced."""
+    writer = partitioned_layout(df, by, spread, tasks).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by).parquet(path)
