@@ -575,6 +575,7 @@ def latest_person_records_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def address_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every delivery present in one call (a backfill); equal to merging them one by one."""
     table = fresh_location(spark, "current_address")
     return merge_address_deliveries(_addresses(spark, tables_dir), table)
 
