@@ -185,12 +185,13 @@ def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
 def holding_changes(holdings: DataFrame) -> DataFrame:
     """Effective holding at each distinct (symbol, time), the previous one and the change.
 
-    One window pass over (symbol, month) ordered by (time, arrival, holding) marks the last row
+    One window pass over (symbol, day) ordered by (time, arrival, holding) marks the last row
     of each time as the effective one and counts the rows at that time; the lag to the
     previous time then runs on the effective rows under the same partitioning, carrying the
-    previous month's last holding into each month's first row.
+    previous day's last holding into each day's first row. Day buckets keep the largest
+    window partition to one symbol-day however many rows a symbol carries.
     """
-    rows = _valid(holdings).withColumn("__m", month_bucket(F.col("timestamp")))
+    rows = _valid(holdings).withColumn("__m", day_bucket(F.col("timestamp")))
     ordered = Window.partitionBy("stock_ticket", "__m").orderBy(
         F.col("timestamp"), *[F.col(c).asc_nulls_first() for c in (*TIE_BREAK, "stock_value")]
     )

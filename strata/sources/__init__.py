@@ -13,6 +13,7 @@ from strata.sources.tables import (
     read_csv,
     read_parquet,
     read_table,
+    register_views,
     replace_table,
     shared_root,
     write_csv,
@@ -30,6 +31,7 @@ __all__ = [
     "read_jdbc_by_range",
     "read_parquet",
     "read_table",
+    "register_views",
     "replace_table",
     "schemas",
     "shared_root",

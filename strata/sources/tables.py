@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of a folder as temporary views (declared schemas) for ``spark.sql``."""
+    chosen = names or list(schemas.TABLES)
+    for name in chosen:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return chosen
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

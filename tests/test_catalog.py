@@ -76,3 +76,12 @@ def test_jdbc_round_trip_slices(spark):
     back = catalog.database_round_trip(base, url, "entry_base", "id", 5, DERBY_DRIVER)
     assert back.rdd.getNumPartitions() == 5
     assert_same_rows(back, base.collect())
+
+
+def test_sql_over_registered_views(spark):
+    from strata.sources.tables import register_views
+
+    d = tables_dir("sf0.001")
+    register_views(spark, d, ["bench_keys", "bench_probes"])
+    got = spark.sql("SELECT count(*) FROM bench_probes p JOIN bench_keys k USING (id)").first()[0]
+    assert got == duck_rows("SELECT count(*) FROM bench_probes p JOIN bench_keys k USING (id)", d)[0][0]
