@@ -49,11 +49,6 @@ def _month(c: Column | str) -> Column:
     return F.trunc((F.col(c) if isinstance(c, str) else c).cast("date"), "month")
 
 
-def month_bucket(t: Column) -> Column:
-    """Calendar month of a timestamp as its first day (a cheap DATE truncation)."""
-    return F.trunc(t.cast("date"), "month")
-
-
 # ---------------------------------------------------------------------------------------
 # Dividend payout
 # ---------------------------------------------------------------------------------------
