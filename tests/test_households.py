@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from strata.functions.chunks import chunk_of, in_key_range
+from strata.functions.chunks import chunk_of
 from strata.plans import households as h
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_table
