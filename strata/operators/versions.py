@@ -3,7 +3,7 @@
 Layout under a table folder::
 
     data/version=N/   full state after version N (copy-on-write)
-    log/              one row per version: version, operation, rows, total_amount
+    log/              one row per write: version, operation, rows, total_amount, written_at
 
 A new version is written next to the old ones, so every earlier state stays readable and
 a reader never sees a half-written table (the log row is appended only after the data write
@@ -13,6 +13,8 @@ history needs no second scan. One writer at a time is assumed; there are no tran
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("operation", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("total_amount", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
     ]
 )
 
@@ -43,15 +46,17 @@ def write_version(df: DataFrame, path: str, version: int, operation: str, amount
     observed = df.observe(obs, *metrics)
     observed.write.mode("overwrite").parquet(_data(path, version))
     m = obs.get
-    log_row = [(int(version), operation, int(m["rows"]), None if m["total"] is None else int(m["total"]))]
+    total = None if m["total"] is None else int(m["total"])
+    log_row = [(int(version), operation, int(m["rows"]), total, datetime.datetime.now(datetime.timezone.utc))]
     spark.createDataFrame(log_row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
 def history(spark: SparkSession, path: str) -> DataFrame:
-    """The version log, one row per version (the latest entry wins if a version was rewritten)."""
+    """The version log, one row per version (the latest write wins if a version was rewritten)."""
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
-    return log.groupBy("version").agg(
-        F.last("operation").alias("operation"), F.last("rows").alias("rows"), F.last("total_amount").alias("total_amount")
+    entry = F.max_by(F.struct("operation", "rows", "total_amount"), F.col("written_at"))
+    return log.groupBy("version").agg(entry.alias("__e")).select(
+        "version", "__e.operation", "__e.rows", "__e.total_amount"
     )
 
 

@@ -119,3 +119,13 @@ def test_random_keys(spark):
         assert 0.0 <= r.draw < 1.0
     again = {r.id: r.draw for r in entries.random_keys(base.repartition(7)).collect()}
     assert all(again[r.id] == r.draw for r in rows)
+
+
+def test_rewritten_version_keeps_one_history_row(spark):
+    store = fresh_location(spark, "rewrite_test")
+    df = spark.createDataFrame(BASE, schemas.ENTRY_BASE)
+    versions.write_version(df, store, 1, "insert", amount="amount")
+    versions.write_version(df.where("id < 3"), store, 1, "insert", amount="amount")
+    hist = versions.history(spark, store).collect()
+    assert [(r.version, r.rows, r.total_amount) for r in hist] == [(1, 2, 30)]
+    assert versions.read_version(spark, store).count() == 2
