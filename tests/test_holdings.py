@@ -85,3 +85,14 @@ def test_ticker_month_grid_size(spark):
     symbols = df.where("stock_ticket IS NOT NULL").select("stock_ticket").distinct().count()
     grid = hp.ticker_month_grid(df)
     assert grid.count() == 144 * symbols == grid.distinct().count()
+
+
+def test_sample_rows_limit_returns_actual_rows(spark):
+    from collections import Counter
+
+    d = tables_dir("odd")
+    table = Counter(map(tuple, read_table(spark, d, "holdings").collect()))
+    for n in (16, 0, 10**9):
+        got = Counter(map(tuple, hp.sample_rows_limit_job(spark, d, n).collect()))
+        assert sum(got.values()) == min(n, sum(table.values()))
+        assert all(table[row] >= count for row, count in got.items())
