@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,15 +209,18 @@ def refresh_gold_incremental(persons_landing: DataFrame, addresses_landing: Data
     touched = new_p.select("household_id").unionByName(new_a.select("household_id")).where(
         F.col("household_id").isNotNull()
     ).distinct()
-    touched = touched.checkpoint(eager=True)
-    if not touched.isEmpty():
-        runs = _read_or_empty(spark, f"{state}/touched", "household_id BIGINT, run INT")
-        last = runs.agg(F.max("run")).first()[0]
-        run = 1 if last is None else int(last) + 1
-        persons = persons_landing.join(touched, on="household_id", how="left_semi")
-        addresses = with_full_address(addresses_landing.join(touched, on="household_id", how="left_semi"))
+    runs = _read_or_empty(spark, f"{state}/touched", "household_id BIGINT, run INT")
+    last = runs.agg(F.max("run")).first()[0]
+    run = 1 if last is None else int(last) + 1
+    # The touched ids are stored first (and counted while written); the recomputation then reads
+    # that stored list, so it does not depend on re-evaluating the new-file detection.
+    seen = Observation(f"touched_{run}")
+    touched.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{state}/touched/run={run}")
+    if seen.get["n"] > 0:
+        stored = spark.read.schema("household_id BIGINT").parquet(f"{state}/touched/run={run}")
+        persons = persons_landing.join(stored, on="household_id", how="left_semi")
+        addresses = with_full_address(addresses_landing.join(stored, on="household_id", how="left_semi"))
         household_income(persons, addresses).write.mode("overwrite").parquet(f"{state}/gold/run={run}")
-        touched.write.mode("overwrite").parquet(f"{state}/touched/run={run}")
     files = new_p.select(F.lit("person").alias("kind"), "source_file").unionByName(
         new_a.select(F.lit("address").alias("kind"), "source_file")
     ).distinct()
