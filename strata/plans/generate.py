@@ -7,7 +7,7 @@ the row index), so the tables are the same on any cluster layout and no retry lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.keyed_random import keyed_normal, keyed_randint, keyed_uniform, permute
@@ -51,7 +51,8 @@ def generate_addresses(
     """``n`` households with distinct ids in [lo, hi] and distinct (street, zip, place) triples.
 
     (zip_code, location) is a uniformly drawn row of ``postal_codes``. The postal list is
-    numbered in zip order and, with its row count checked, broadcast to the generator.
+    numbered in zip order (distributed numbering) and broadcast to the generator when its
+    counted size is small, joined by a shuffle otherwise.
     """
     spark = postal_codes.sparkSession
     span = int(hi) - int(lo) + 1
@@ -61,9 +62,7 @@ def generate_addresses(
     size = codes.count()
     if size == 0:
         raise ValueError("the postal code list is empty")
-    numbered = codes.select(
-        (F.row_number().over(Window.orderBy("zip_code", "location")) - 1).alias("__code"), "zip_code", "location"
-    )
+    numbered = number_rows(codes, ["zip_code", "location"], "__code")
     lookup = F.broadcast(numbered) if size <= 1_000_000 else numbered
     s = len(STREETS)
     rows = spark.range(int(n)).select(
