@@ -8,7 +8,15 @@ from pyspark.errors import AnalysisException
 from strata.plans import catalog
 from strata.sources import schemas
 from strata.sources.jdbc import DERBY_DRIVER, derby_memory_url
-from strata.sources.tables import create_table_as, fresh_location, namespace_tables, read_table, replace_table, table_location
+from strata.sources.tables import (
+    create_table_as,
+    files_under,
+    fresh_location,
+    namespace_tables,
+    read_table,
+    replace_table,
+    table_location,
+)
 from tests.conftest import assert_same_rows, duck_rows, tables_dir
 
 
@@ -66,6 +74,7 @@ def test_namespace_files_under_path(spark):
     out = catalog.namespace_at_path_job(spark, tables_dir("sf0.001"), location)
     assert [tuple(r) for r in out.collect()] == [("lake", "sim_data", 500)]
     assert table_location(spark, "lake.sim_data").startswith(location)
+    assert files_under(location), "the table's Parquet files lie under the namespace path"
     assert namespace_tables(spark, "lake").count() == 1
     spark.catalog.setCurrentDatabase("default")
 
