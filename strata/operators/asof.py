@@ -129,8 +129,19 @@ def asof_join(
     return asof_join_prepared(left, prepare_right(right, by, right_time, right_cols, tie_break, bucket), left_time)
 
 
-def asof_join_prepared(left: DataFrame, prepared: PreparedRight, left_time: str) -> DataFrame:
-    """``asof_join`` against a right side already passed through ``prepare_right``."""
+# Largest bucket mapping (rows) that is broadcast to the right side's scan.
+BROADCAST_MAPPING_ROWS = 2_000_000
+
+
+def asof_join_prepared(
+    left: DataFrame, prepared: PreparedRight, left_time: str, broadcast_rows: int = BROADCAST_MAPPING_ROWS
+) -> DataFrame:
+    """``asof_join`` against a right side already passed through ``prepare_right``.
+
+    The bucket mapping (at most two rows per left bucket) is checkpointed and counted; when it
+    has at most ``broadcast_rows`` rows it is broadcast, so the right rows are filtered where
+    they are read instead of being shuffled to a join.
+    """
     by = prepared.by
     keys = [f"{_K}{i}" for i in range(len(by))]
     clash = set(prepared.out_types) & set(left.columns)
@@ -168,8 +179,11 @@ def asof_join_prepared(left: DataFrame, prepared: PreparedRight, left_time: str)
         mapping = mapping.unionByName(previous)
 
     # 2. right rows of the mapped buckets, re-keyed to the left bucket they serve, in one window
+    mapping = mapping.withColumnRenamed(_SRC, _B).checkpoint(eager=True)
+    if mapping.count() <= broadcast_rows:
+        mapping = F.broadcast(mapping)
     r_sel = (
-        prepared.rows.join(mapping.withColumnRenamed(_SRC, _B), on=[*keys, _B], how="inner")
+        prepared.rows.join(mapping, on=[*keys, _B], how="inner")
         .withColumn(_B, F.col(_TGT))
         .drop(_TGT)
     )
