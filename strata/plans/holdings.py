@@ -169,6 +169,28 @@ def month_end_positions(holdings: DataFrame, last_month: dt.date = LAST_MONTH) -
     )
 
 
+def dividend_yield_by_year(payout: DataFrame, positions: DataFrame) -> DataFrame:
+    """Dividends paid per (symbol, year) over the mean month-end position value of that year.
+
+    Both sides are reduced to one row per (symbol, year) before they meet (partial aggregates
+    map-side), so the join carries at most symbols x years rows whatever the holdings volume.
+    Every dividend (symbol, year) is kept; the yield is NULL without positions or when their
+    mean value is 0.
+    """
+    income = dividend_income_by_year(payout)
+    mean_value = positions.groupBy("stock_ticket", F.year("month").cast("int").alias("year")).agg(
+        F.avg("position_value").alias("mean_position_value")
+    )
+    joined = income.join(mean_value, on=["stock_ticket", "year"], how="left")
+    return joined.select(
+        "stock_ticket",
+        "year",
+        "total_amount",
+        "mean_position_value",
+        F.try_divide(F.col("total_amount"), F.nullif(F.col("mean_position_value"), F.lit(0.0))).alias("dividend_yield"),
+    )
+
+
 def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
     """Symbols holding a position and total position value at each month end."""
     return positions.groupBy("month").agg(
@@ -348,6 +370,10 @@ def portfolio_value_by_month_job(spark: SparkSession, tables_dir: str) -> DataFr
     return portfolio_value_by_month(month_end_positions_job(spark, tables_dir))
 
 
+def dividend_yield_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dividend_yield_by_year(dividend_payout_job(spark, tables_dir), month_end_positions_job(spark, tables_dir))
+
+
 def holding_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holding_changes(_holdings(spark, tables_dir))
 
@@ -493,3 +519,12 @@ PORTFOLIO_VALUE_BY_MONTH_SQL = f"""
 SELECT month, count(holding) AS symbols, sum(position_value) AS total_value
 FROM ({MONTH_END_POSITIONS_SQL}) GROUP BY month
 """
+
+DIVIDEND_YIELD_BY_YEAR_SQL = f"""
+WITH d AS ({DIVIDEND_INCOME_BY_YEAR_SQL}),
+p AS (SELECT stock_ticket, CAST(year(month) AS INTEGER) AS year, avg(position_value) AS mean_position_value
+      FROM ({MONTH_END_POSITIONS_SQL}) GROUP BY 1, 2)
+SELECT d.stock_ticket, d.year, d.total_amount, p.mean_position_value,
+       CASE WHEN p.mean_position_value <> 0 THEN d.total_amount / p.mean_position_value END AS dividend_yield
+FROM d LEFT JOIN p ON d.stock_ticket = p.stock_ticket AND d.year = p.year
+"""

@@ -45,6 +45,30 @@ def test_month_end_positions_carry_forward(spark):
     ]
 
 
+def test_dividend_yield_by_year(spark):
+    holdings = spark.createDataFrame(
+        [(_t(2026, 1, 15), "X", 2.0, 10, _t(2026, 1, 15)), (_t(2026, 3, 1), "Z", 5.0, 0, _t(2026, 3, 1))], SCHEMA
+    )
+    dividends = spark.createDataFrame(
+        [
+            (_t(2026, 6, 1), "X", 0.5),
+            (_t(2026, 7, 1), "X", None),  # no amount: pays nothing
+            (_t(2025, 12, 1), "X", 1.0),  # before the first holding, a year without positions
+            (_t(2026, 4, 1), "Z", 1.0),  # position value 0: no yield
+            (_t(2025, 5, 1), "Y", 1.0),  # unknown symbol
+        ],
+        "timestamp TIMESTAMP_NTZ, stock_ticket STRING, amount DOUBLE",
+    )
+    out = hp.dividend_yield_by_year(hp.dividend_payout(dividends, holdings), hp.month_end_positions(holdings))
+    got = {(r.stock_ticket, r.year): (r.total_amount, r.mean_position_value, r.dividend_yield) for r in out.collect()}
+    assert got == {
+        ("X", 2026): (5.0, 20.0, 0.25),
+        ("X", 2025): (None, None, None),
+        ("Z", 2026): (0.0, 0.0, None),
+        ("Y", 2025): (None, None, None),
+    }
+
+
 def test_cutoff_is_exclusive(spark):
     rows = [(_t(2023, 2, 28, 23, 59, 59, 999999), "X", 1.0, 1, _t(2023, 3, 1)), (_t(2023, 3, 1), "X", 1.0, 1, _t(2023, 3, 1)), (None, "X", 1.0, 1, _t(2023, 3, 1))]
     assert hp.holdings_before(spark.createDataFrame(rows, SCHEMA)).count() == 1
