@@ -191,6 +191,23 @@ def dividend_yield_by_year(payout: DataFrame, positions: DataFrame) -> DataFrame
     )
 
 
+def top_dividend_symbols(payout: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` symbols that received the most dividends in total, largest first (ties by symbol).
+
+    A top-k report: the limit is the feature. The per-symbol totals are a partial aggregate
+    map-side, and the ordered limit keeps only ``n`` rows per task before the final merge.
+    Symbols whose dividends all paid nothing are not ranked.
+    """
+    totals = payout.groupBy("stock_ticket").agg(
+        F.count("dividend_amount").alias("paid"), F.sum("dividend_amount").alias("total_amount")
+    )
+    return (
+        totals.where(F.col("total_amount").isNotNull())
+        .orderBy(F.col("total_amount").desc(), F.col("stock_ticket").asc_nulls_last())
+        .limit(int(n))
+    )
+
+
 def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
     """Symbols holding a position and total position value at each month end."""
     return positions.groupBy("month").agg(
@@ -374,6 +391,10 @@ def dividend_yield_by_year_job(spark: SparkSession, tables_dir: str) -> DataFram
     return dividend_yield_by_year(dividend_payout_job(spark, tables_dir), month_end_positions_job(spark, tables_dir))
 
 
+def top_dividend_symbols_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_dividend_symbols(dividend_payout_job(spark, tables_dir))
+
+
 def holding_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holding_changes(_holdings(spark, tables_dir))
 
@@ -528,3 +549,9 @@ SELECT d.stock_ticket, d.year, d.total_amount, p.mean_position_value,
        CASE WHEN p.mean_position_value <> 0 THEN d.total_amount / p.mean_position_value END AS dividend_yield
 FROM d LEFT JOIN p ON d.stock_ticket = p.stock_ticket AND d.year = p.year
 """
+
+TOP_DIVIDEND_SYMBOLS_SQL = f"""
+SELECT stock_ticket, count(dividend_amount) AS paid, sum(dividend_amount) AS total_amount
+FROM ({DIVIDEND_PAYOUT_SQL}) GROUP BY stock_ticket HAVING sum(dividend_amount) IS NOT NULL
+ORDER BY total_amount DESC, stock_ticket ASC NULLS LAST LIMIT 10
+"""

@@ -284,8 +284,14 @@ def quarantine(checked: DataFrame, quarantine_path: str, passing_path: str | Non
 # ---------------------------------------------------------------------------------------
 
 
-def latest_person_records(persons: DataFrame) -> DataFrame:
-    """One row per person: the most recently loaded delivery."""
+def latest_person_records(persons: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per person: the most recently loaded delivery.
+
+    With ``columns`` only those (plus ``person_id`` and ``loaded_at``) are kept, before the
+    grouping, so a report over two columns reads two columns from the scan.
+    """
+    if columns is not None:
+        persons = persons.select("person_id", "loaded_at", *[c for c in columns if c not in ("person_id", "loaded_at")])
     cols = persons.columns
     return latest_per_key(persons, ["person_id"], ["loaded_at"]).select(*cols)
 
@@ -414,7 +420,7 @@ def household_sample(persons: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 def income_age_trend(persons: DataFrame, reference_year: int = 2025) -> DataFrame:
     """Least-squares line income ~ intercept + slope * age over adult current records."""
-    rows = latest_person_records(persons).where(
+    rows = latest_person_records(persons, ["year_of_birth", "income"]).where(
         F.col("income").isNotNull() & (F.col("income") >= 0) & F.col("year_of_birth").between(1950, 1995)
     )
     age = (F.lit(reference_year) - F.col("year_of_birth")).cast("double")
@@ -440,7 +446,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def approx_income_quantiles(persons: DataFrame, ps: Sequence[float] = QUANTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate income quantiles over current records (rank error about 1 / accuracy)."""
-    rows = latest_person_records(persons).where(F.col("income").isNotNull())
+    rows = latest_person_records(persons, ["income"]).where(F.col("income").isNotNull())
     agg = rows.agg(
         F.percentile_approx("income", list(ps), accuracy).alias("__q"),
         F.count(F.lit(1)).alias("n"),
@@ -465,6 +471,26 @@ def numeric_scalars(persons: DataFrame) -> DataFrame:
     )
 
 
+def income_by_birth_decade(persons: DataFrame) -> DataFrame:
+    """Persons, persons with an income, mean and total income per birth decade.
+
+    Uses current person records (latest delivery per person). ``decade`` is the first year of
+    the decade (1987 -> 1980); persons without a birth year fall under a NULL decade. The grouped
+    aggregate is partial map-side, so a crowded decade costs one row per task before the shuffle.
+    """
+    decade = (F.floor(F.col("year_of_birth") / F.lit(10)) * F.lit(10)).cast("int")
+    return (
+        latest_person_records(persons, ["year_of_birth", "income"])
+        .groupBy(decade.alias("decade"))
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count("income").alias("with_income"),
+            F.avg(F.col("income").cast("double")).alias("mean_income"),
+            F.sum(F.col("income").cast("long")).alias("total_income"),
+        )
+    )
+
+
 def income_density(persons: DataFrame, year_width: int = 5, income_width: int = 50000) -> DataFrame:
     return density(persons, "year_of_birth", "income", year_width, income_width, "year_from", "income_from", "persons")
 
@@ -482,7 +508,7 @@ def income_by_county(persons: DataFrame, addresses: DataFrame, postal_codes: Dat
     an unknown postal code fall under a NULL county. Persons are aggregated per household and
     addresses reduced to one per household before any join.
     """
-    per_household = latest_person_records(persons).groupBy("household_id").agg(
+    per_household = latest_person_records(persons, ["household_id", "income"]).groupBy("household_id").agg(
         F.count(F.lit(1)).alias("__persons"), F.sum(F.col("income").cast("long")).alias("__income")
     )
     homes = current_addresses(addresses).select("household_id", part("zip_code").alias("__zip"))
@@ -631,6 +657,10 @@ def income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_density(_persons(spark, tables_dir))
 
 
+def income_by_birth_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income_by_birth_decade(_persons(spark, tables_dir))
+
+
 def household_income_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_by_county(_persons(spark, tables_dir), _addresses(spark, tables_dir), read_table(spark, tables_dir, "postal_codes"))
 
@@ -814,3 +844,10 @@ FROM ph LEFT JOIN home ON ph.household_id = home.household_id
 LEFT JOIN postal_codes c ON c.zip_code = home.zip
 GROUP BY c.county
 """
+
+INCOME_BY_BIRTH_DECADE_SQL = f"""
+WITH r AS ({LATEST_PERSON_RECORDS_SQL})
+SELECT CAST(floor(year_of_birth / 10) * 10 AS INTEGER) AS decade, count(*) AS persons, count(income) AS with_income,
+       avg(CAST(income AS DOUBLE)) AS mean_income, CAST(sum(income) AS BIGINT) AS total_income
+FROM r GROUP BY 1
+"""

@@ -69,6 +69,22 @@ def test_dividend_yield_by_year(spark):
     }
 
 
+def test_top_dividend_symbols_orders_and_limits(spark):
+    payout = spark.createDataFrame(
+        [
+            (_t(2020, 1, 1), "A", 1.0, 10, 10.0),
+            (_t(2021, 1, 1), "A", 1.0, None, None),
+            (_t(2020, 1, 1), "B", 2.0, 5, 10.0),  # ties with A on total: symbol order decides
+            (_t(2020, 1, 1), "C", 3.0, 10, 30.0),
+            (_t(2020, 1, 1), "D", None, 10, None),  # pays nothing: not ranked
+        ],
+        "timestamp TIMESTAMP_NTZ, stock_ticket STRING, amount DOUBLE, holding BIGINT, dividend_amount DOUBLE",
+    )
+    got = [(r.stock_ticket, r.paid, r.total_amount) for r in hp.top_dividend_symbols(payout, 10).collect()]
+    assert got == [("C", 1, 30.0), ("A", 1, 10.0), ("B", 1, 10.0)]
+    assert [r.stock_ticket for r in hp.top_dividend_symbols(payout, 2).collect()] == ["C", "A"]
+
+
 def test_cutoff_is_exclusive(spark):
     rows = [(_t(2023, 2, 28, 23, 59, 59, 999999), "X", 1.0, 1, _t(2023, 3, 1)), (_t(2023, 3, 1), "X", 1.0, 1, _t(2023, 3, 1)), (None, "X", 1.0, 1, _t(2023, 3, 1))]
     assert hp.holdings_before(spark.createDataFrame(rows, SCHEMA)).count() == 1

@@ -186,3 +186,19 @@ def test_bronze_load_replaces_unless_appending(spark):
     h.load_bronze(landing, path, schemas.PERSONS_BRONZE)
     assert h.load_bronze(landing, path, schemas.PERSONS_BRONZE).count() == n
     assert h.load_bronze(landing, path, schemas.PERSONS_BRONZE, mode="append").count() == 2 * n
+
+
+def test_income_by_birth_decade_uses_current_records(spark):
+    import datetime as dt
+
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [
+        (1, 1, "A", 1979, 100, "f1", early),
+        (1, 1, "A", 1980, 300, "f2", late),  # a later delivery replaces person 1's record
+        (2, 1, "B", 1989, None, "f2", late),
+        (3, 2, "C", None, 50, "f2", late),
+        (4, 2, "D", -5, 10, "f2", late),  # impossible year: floor division keeps it in decade -10
+    ]
+    persons = spark.createDataFrame(rows, schemas.PERSON_LANDING)
+    got = {r.decade: (r.persons, r.with_income, r.mean_income, r.total_income) for r in h.income_by_birth_decade(persons).collect()}
+    assert got == {1980: (2, 1, 300.0, 300), None: (1, 1, 50.0, 50), -10: (1, 1, 10.0, 10)}
