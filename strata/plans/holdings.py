@@ -141,24 +141,26 @@ def latest_holding_per_ticker(holdings: DataFrame) -> DataFrame:
 def month_end_positions(holdings: DataFrame, last_month: dt.date = LAST_MONTH) -> DataFrame:
     """Holding, price and value of every symbol at each month end from its first month.
 
-    The last row of each (symbol, month) comes from a grouped ``max_by``; a window per symbol
-    over its months (at most one row per month) carries it forward into months without rows.
+    The last row of each (symbol, month) comes from a grouped ``max_by`` (partial map-side).
+    Each such month then fills itself and the months up to the symbol's next month with rows,
+    found by a ``lead`` over the symbol's months (at most one row per month, so bounded
+    however many rows the symbol carries). One scan of holdings and no join.
     """
     rows = _valid(holdings)
     order = null_lowest_key("timestamp", *TIE_BREAK, "stock_value")
-    per_month = rows.groupBy("stock_ticket", _month("timestamp").alias("month")).agg(
-        F.max_by(F.struct("holding", "stock_value"), order).alias("__pos")
-    )
     end = F.lit(last_month).cast("date")
-    grid = (
-        per_month.groupBy("stock_ticket")
-        .agg(F.min("month").alias("__first"))
-        .where(F.col("__first") <= end)
-        .select("stock_ticket", F.explode(F.sequence(F.col("__first"), end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    per_month = (
+        rows.groupBy("stock_ticket", _month("timestamp").alias("__from"))
+        .agg(F.max_by(F.struct("holding", "stock_value"), order).alias("__pos"))
+        .where(F.col("__from") <= end)
     )
-    w = Window.partitionBy("stock_ticket").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = grid.join(per_month, on=["stock_ticket", "month"], how="left").withColumn(
-        "__pos", F.last("__pos", ignorenulls=True).over(w)
+    w = Window.partitionBy("stock_ticket").orderBy("__from")
+    until = F.least(F.add_months(F.lead("__from").over(w), -1), end)
+    spans = per_month.withColumn("__until", until)
+    filled = spans.select(
+        "stock_ticket",
+        F.explode(F.sequence(F.col("__from"), F.col("__until"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "__pos",
     )
     return filled.select(
         "stock_ticket",
@@ -340,11 +342,12 @@ def heavy_hitter_tickers(holdings: DataFrame, share: float = 0.02) -> DataFrame:
     """Symbols holding at least ``share`` of the rows with a symbol, with their counts.
 
     Counts are exact: a grouped count is pre-aggregated map-side, so it costs one row per
-    symbol and task however skewed the symbols are, and the total is a scalar subquery.
+    symbol and task however skewed the symbols are. The total is a scalar subquery summing
+    those counts, so both read the same shuffle output and holdings is scanned once.
     """
     rows = holdings.where(F.col("stock_ticket").isNotNull())
-    n = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("stock_ticket").agg(F.count(F.lit(1)).alias("rows_est"))
+    n = counts.agg(F.sum("rows_est")).scalar()
     return counts.where(F.col("rows_est") >= F.lit(share) * n).select(
         "stock_ticket", "rows_est", (F.col("rows_est") / n).cast("double").alias("share_est")
     )

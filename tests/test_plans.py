@@ -57,3 +57,21 @@ def test_partitioned_layout_splits_a_hot_partition(spark):
     ).collect()
     assert sum(1 for r in per_task if r.hot > 0) >= 5
     assert max(r.n for r in per_task) < 20000 / 8 * 2
+
+
+def test_month_end_positions_and_heavy_hitters_scan_holdings_once(spark):
+    from strata.plans import holdings as hp
+
+    d = tables_dir("sf0.01")
+    for job in (hp.month_end_positions_job, hp.heavy_hitter_tickers_job):
+        df = job(spark, d)
+        df.collect()
+        # the final adaptive plan prints scalar subqueries inline; a reused shuffle shows no scan
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan
+        final = plan.split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") <= 1, job.__name__
+        assert "Join" not in final, job.__name__
+        if job is hp.heavy_hitter_tickers_job:
+            # the total is summed from the very shuffle that holds the per-symbol counts
+            assert "ReusedExchange" in final
