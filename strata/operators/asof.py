@@ -157,6 +157,9 @@ def asof_join_prepared(
         F.col(left_time).alias(_T),
         prepared.bucket_of(F.col(left_time)).alias(_B),
     )
+    # Rows with a NULL key or time never match. Reading them apart keeps them out of the windows
+    # (all of them would share one NULL partition); on Parquet the pushed IsNull filter skips
+    # every row group whose null count is 0, so this second read is cheap when they are rare.
     l_bad = left.where(~l_valid)
 
     left_buckets = l_ok.select(*keys, _B).distinct()

@@ -8,7 +8,6 @@ overwrite for replacing only some partitions.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,10 +241,7 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"] if rows else ""
 
 
-def files_under(path: str) -> list[str]:
-    """Data files below a local folder (used to confirm where a table's files live)."""
-    root = local_path(path)
-    found = []
-    for dirpath, _, filenames in os.walk(root):
-        found.extend(os.path.join(dirpath, f) for f in filenames if f.endswith(".parquet"))
-    return found
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """Parquet data files below a folder, listed through the session's file system (any storage)."""
+    files = spark.read.option("recursiveFileLookup", "true").parquet(path).inputFiles()
+    return [f for f in files if f.endswith(".parquet")]

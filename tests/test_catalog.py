@@ -74,7 +74,7 @@ def test_namespace_files_under_path(spark):
     out = catalog.namespace_at_path_job(spark, tables_dir("sf0.001"), location)
     assert [tuple(r) for r in out.collect()] == [("lake", "sim_data", 500)]
     assert table_location(spark, "lake.sim_data").startswith(location)
-    assert files_under(location), "the table's Parquet files lie under the namespace path"
+    assert files_under(spark, location), "the table's Parquet files lie under the namespace path"
     assert namespace_tables(spark, "lake").count() == 1
     spark.catalog.setCurrentDatabase("default")
 
