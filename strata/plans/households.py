@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from strata.functions.text import SQL_WHITESPACE, is_missing, normalize_address,
 from strata.operators import versions
 from strata.operators.latest import latest_per_key
 from strata.operators.profile import density, preview, profile, write_report
+from strata.operators.sequence import previous_value
 from strata.sources import schemas
 from strata.sources.tables import fresh_location, read_parquet, read_table, write_partitioned
 
@@ -296,6 +297,37 @@ def latest_person_records(persons: DataFrame, columns: Sequence[str] | None = No
     return latest_per_key(persons, ["person_id"], ["loaded_at"]).select(*cols)
 
 
+def _month_of(t: Column) -> Column:
+    return F.trunc(t.cast("date"), "month")
+
+
+def person_record_changes(persons: DataFrame) -> DataFrame:
+    """Each person's deliveries in load order, with the previous delivery's birth year and income.
+
+    One row per (person, load time); repeated copies of a delivery count once. ``changed`` is
+    NULL for a person's first delivery, else whether birth year or income differ from the
+    previous delivery (NULL-safe). The previous record comes from a lag within (person, load
+    month) plus the last record of the person's nearest earlier month, so a person delivered
+    very often is spread over month-sized tasks instead of sorted in one.
+    """
+    records = latest_per_key(persons.select("person_id", "loaded_at", "year_of_birth", "income"), ["person_id", "loaded_at"], [])
+    packed = records.withColumn("__rec", F.struct("year_of_birth", "income"))
+    prev = previous_value(packed, ["person_id"], "loaded_at", "__rec", "__prev", bucket=_month_of)
+    changed = ~F.col("year_of_birth").eqNullSafe(F.col("__prev.year_of_birth")) | ~F.col("income").eqNullSafe(
+        F.col("__prev.income")
+    )
+    return prev.select(
+        "person_id",
+        "loaded_at",
+        "year_of_birth",
+        F.col("__prev.year_of_birth").alias("prev_year_of_birth"),
+        "income",
+        F.col("__prev.income").alias("prev_income"),
+        (F.col("income").cast("long") - F.col("__prev.income").cast("long")).alias("income_change"),
+        F.when(F.col("__prev").isNotNull(), changed).alias("changed"),
+    )
+
+
 def current_addresses(addresses: DataFrame) -> DataFrame:
     """One row per household from its latest delivery; ties go to the greatest full_adress."""
     rows = addresses if "full_adress" in addresses.columns else with_full_address(addresses)
@@ -609,6 +641,10 @@ def address_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_address_deliveries(_addresses(spark, tables_dir), table)
 
 
+def person_record_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return person_record_changes(_persons(spark, tables_dir))
+
+
 def household_moves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return household_moves(_addresses(spark, tables_dir))
 
@@ -851,3 +887,17 @@ SELECT CAST(floor(year_of_birth / 10) * 10 AS INTEGER) AS decade, count(*) AS pe
        avg(CAST(income AS DOUBLE)) AS mean_income, CAST(sum(income) AS BIGINT) AS total_income
 FROM r GROUP BY 1
 """
+
+PERSON_RECORD_CHANGES_SQL = """
+WITH d AS (
+  SELECT person_id, loaded_at, year_of_birth, income FROM person_landing
+  QUALIFY row_number() OVER (PARTITION BY person_id, loaded_at
+                             ORDER BY year_of_birth DESC NULLS LAST, income DESC NULLS LAST) = 1)
+SELECT person_id, loaded_at, year_of_birth, lag(year_of_birth) OVER w AS prev_year_of_birth,
+       income, lag(income) OVER w AS prev_income,
+       CAST(income AS BIGINT) - CAST(lag(income) OVER w AS BIGINT) AS income_change,
+       CASE WHEN row_number() OVER w = 1 THEN NULL
+            ELSE year_of_birth IS DISTINCT FROM lag(year_of_birth) OVER w
+                 OR income IS DISTINCT FROM lag(income) OVER w END AS changed
+FROM d WINDOW w AS (PARTITION BY person_id ORDER BY loaded_at)
+"""

@@ -202,3 +202,31 @@ def test_income_by_birth_decade_uses_current_records(spark):
     persons = spark.createDataFrame(rows, schemas.PERSON_LANDING)
     got = {r.decade: (r.persons, r.with_income, r.mean_income, r.total_income) for r in h.income_by_birth_decade(persons).collect()}
     assert got == {1980: (2, 1, 300.0, 300), None: (1, 1, 50.0, 50), -10: (1, 1, 10.0, 10)}
+
+
+def test_person_record_changes_across_months_and_copies(spark):
+    import datetime as dt
+
+    def t(m, d):
+        return dt.datetime(2024, m, d)
+
+    rows = [
+        (1, 1, "A", 1980, 100, "f1", t(1, 5)),
+        (1, 1, "A", 1980, 100, "f2", t(1, 20)),
+        (1, 1, "A", 1980, None, "f3", t(3, 3)),  # no delivery in February: the January record is previous
+        (1, 1, "A", 1980, None, "f3", t(3, 3)),  # a copy counts once
+        (1, 1, "A", 1981, 150, "f4", t(3, 9)),
+        (2, 2, "B", 1990, 10, "f1", t(1, 5)),
+    ]
+    persons = spark.createDataFrame(rows, schemas.PERSON_LANDING)
+    got = [
+        (r.person_id, r.loaded_at.month, r.loaded_at.day, r.prev_year_of_birth, r.prev_income, r.income_change, r.changed)
+        for r in h.person_record_changes(persons).orderBy("person_id", "loaded_at").collect()
+    ]
+    assert got == [
+        (1, 1, 5, None, None, None, None),
+        (1, 1, 20, 1980, 100, 0, False),
+        (1, 3, 3, 1980, 100, None, True),
+        (1, 3, 9, 1980, None, None, True),
+        (2, 1, 5, None, None, None, None),
+    ]
