@@ -17,6 +17,7 @@ _FIRST = "__seq_first"
 _LAST = "__seq_last"
 _PREV_LAST = "__seq_prev_last"
 _LAG = "__seq_lag"
+_R = "__seq_r"
 
 
 def previous_value(
@@ -45,7 +46,17 @@ def previous_value(
     d = d.withColumn(_LAG, F.lag(F.col(value)).over(w)).withColumn(_FIRST, F.row_number().over(w) == 1)
     last = d.groupBy(*by, b).agg(F.max_by(F.col(value), F.col(order)).alias(_LAST))
     wk = Window.partitionBy(*by).orderBy(F.col(b))
-    prev = last.withColumn(_PREV_LAST, F.lag(F.col(_LAST)).over(wk)).select(*by, b, _PREV_LAST)
-    d = d.join(prev, on=[*by, b], how="left")
+    right = [f"{_R}{i}" for i in range(len(by) + 1)]
+    prev = last.withColumn(_PREV_LAST, F.lag(F.col(_LAST)).over(wk)).select(
+        *[F.col(c).alias(r) for c, r in zip([*by, b], right)], _PREV_LAST
+    )
+    # NULL-safe keys: a NULL key is one partition of the lag, so it is one here too. A plain
+    # equality would also add an inferred IS NOT NULL filter on this side only, and the two
+    # sides would then no longer share the shuffle of their common input.
+    on = None
+    for c, r in zip([*by, b], right):
+        cond = F.col(c).eqNullSafe(F.col(r))
+        on = cond if on is None else on & cond
+    d = d.join(prev, on=on, how="left")
     d = d.withColumn(out, F.when(F.col(_FIRST), F.col(_PREV_LAST)).otherwise(F.col(_LAG)))
-    return d.drop(_FIRST, _LAG, _PREV_LAST, *([] if bucket_col else [_B]))
+    return d.drop(_FIRST, _LAG, _PREV_LAST, *right, *([] if bucket_col else [_B]))

@@ -311,19 +311,21 @@ def person_record_changes(persons: DataFrame) -> DataFrame:
     very often is spread over month-sized tasks instead of sorted in one.
     """
     records = latest_per_key(persons.select("person_id", "loaded_at", "year_of_birth", "income"), ["person_id", "loaded_at"], [])
-    packed = records.withColumn("__rec", F.struct("year_of_birth", "income"))
+    # Only (person, time, record) go on, so the lag and the per-month summary read the same
+    # de-duplicated shuffle output instead of scanning the persons twice.
+    packed = records.select("person_id", "loaded_at", F.struct("year_of_birth", "income").alias("__rec"))
     prev = previous_value(packed, ["person_id"], "loaded_at", "__rec", "__prev", bucket=_month_of)
-    changed = ~F.col("year_of_birth").eqNullSafe(F.col("__prev.year_of_birth")) | ~F.col("income").eqNullSafe(
-        F.col("__prev.income")
-    )
+    changed = ~F.col("__rec.year_of_birth").eqNullSafe(F.col("__prev.year_of_birth")) | ~F.col(
+        "__rec.income"
+    ).eqNullSafe(F.col("__prev.income"))
     return prev.select(
         "person_id",
         "loaded_at",
-        "year_of_birth",
+        F.col("__rec.year_of_birth").alias("year_of_birth"),
         F.col("__prev.year_of_birth").alias("prev_year_of_birth"),
-        "income",
+        F.col("__rec.income").alias("income"),
         F.col("__prev.income").alias("prev_income"),
-        (F.col("income").cast("long") - F.col("__prev.income").cast("long")).alias("income_change"),
+        (F.col("__rec.income").cast("long") - F.col("__prev.income").cast("long")).alias("income_change"),
         F.when(F.col("__prev").isNotNull(), changed).alias("changed"),
     )
 

@@ -36,6 +36,15 @@ def test_previous_value_with_and_without_buckets(spark, seed):
         assert {(r.k, r.t): r.prev for r in got} == expected
 
 
+def test_previous_value_treats_a_null_key_as_one_sequence(spark):
+    rows = [(None, 1, 10), (None, 50, 20), (None, 51, 30), ("a", 2, 5), ("a", 90, 6)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, v INT")
+    expected = {(None, 1): None, (None, 50): 10, (None, 51): 20, ("a", 2): None, ("a", 90): 5}
+    for bucket in (None, lambda t: F.floor(t / 37)):
+        got = previous_value(df, ["k"], "t", "v", "prev", bucket=bucket).collect()
+        assert {(r.k, r.t): r.prev for r in got} == expected
+
+
 def test_latest_per_key_orders_nulls_lowest(spark):
     rows = [("a", 1, None, "x"), ("a", 1, 5, "y"), ("a", 0, 9, "z"), ("b", None, 1, "p"), ("b", 2, None, "q"), ("c", None, None, "r")]
     df = spark.createDataFrame(rows, "k STRING, t INT, u INT, v STRING")

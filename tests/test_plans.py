@@ -75,3 +75,12 @@ def test_month_end_positions_and_heavy_hitters_scan_holdings_once(spark):
         if job is hp.heavy_hitter_tickers_job:
             # the total is summed from the very shuffle that holds the per-symbol counts
             assert "ReusedExchange" in final
+
+
+def test_person_record_changes_reads_persons_once(spark):
+    df = h.person_record_changes_job(spark, tables_dir("sf0.01"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # the per-month summary reuses the de-duplicated shuffle rather than scanning again
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final and "NestedLoop" not in final
