@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the same rows.
     """
     path = fresh_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -32,7 +32,7 @@ _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 def text_shingles(text: str | None) -> np.ndarray:
     """Hashes of a text's word shingles, in order. Case and anything but letters and digits don't matter."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    data = (text or "").lower().encode("utf-8", "surrogatepass")
     return shingle_hashes(word_hashes(data, LETTERS, only=1), SHINGLE_WORDS)
 
 

@@ -74,7 +74,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def sums(rows: Iterator) -> Iterator[np.ndarray]:
         yield neighbour_sums(row.text for row in rows)
 
-    total = docs.select("text").rdd.mapPartitions(sums).treeReduce(np.add, depth=3)
+    texts = docs.select("text").rdd
+    total = texts.mapPartitions(sums).treeReduce(np.add, depth=3) if texts.getNumPartitions() else neighbour_sums(iter([]))
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
