@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.ordering import null_lowest_sort
+from strata.operators.ordering import null_lowest_key, null_lowest_sort
 
 _K = "__aj_k"
 _T = "__aj_t"
@@ -129,6 +129,19 @@ def asof_join(
     return asof_join_prepared(left, prepare_right(right, by, right_time, right_cols, tie_break, bucket), left_time)
 
 
+def _carried_rows(
+    prepared: PreparedRight, keys: list[str], earlier: DataFrame, small: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The last right row of each earlier bucket, once for every left bucket that it serves.
+
+    A bucket is reduced to that row before it is copied, so a busy day before many left days costs one row for each.
+    """
+    sources = prepared.rows.join(small(earlier.select(*keys, _B).distinct()), on=[*keys, _B])
+    last = F.max_by(F.struct(_T, _P, *prepared.order_names), null_lowest_key(*prepared.order_names)).alias("__aj_last")
+    rows = sources.groupBy(*keys, _B).agg(last).select(*keys, _B, "__aj_last.*")
+    return rows.join(small(earlier), on=[*keys, _B]).withColumn(_B, F.col(_TGT)).drop(_TGT)
+
+
 # Largest bucket mapping (rows) that is broadcast to the right side's scan.
 BROADCAST_MAPPING_ROWS = 2_000_000
 
@@ -181,15 +194,12 @@ def asof_join_prepared(
         )
         mapping = mapping.unionByName(previous)
 
-    # 2. right rows of the mapped buckets, re-keyed to the left bucket they serve, in one window
+    # 2. right rows of the left buckets themselves, and one row carried in from the nearest earlier bucket
     mapping = mapping.withColumnRenamed(_SRC, _B).checkpoint(eager=True)
-    if mapping.count() <= broadcast_rows:
-        mapping = F.broadcast(mapping)
-    r_sel = (
-        prepared.rows.join(mapping, on=[*keys, _B], how="inner")
-        .withColumn(_B, F.col(_TGT))
-        .drop(_TGT)
-    )
+    small = F.broadcast if mapping.count() <= broadcast_rows else (lambda df: df)
+    r_sel = prepared.rows.join(small(mapping.where(F.col(_B) == F.col(_TGT)).drop(_TGT)), on=[*keys, _B])
+    if prepared.buckets is not None:
+        r_sel = r_sel.unionByName(_carried_rows(prepared, keys, mapping.where(F.col(_B) != F.col(_TGT)), small))
     u = l_ok.withColumn(_S, F.lit(1)).unionByName(r_sel.withColumn(_S, F.lit(0)), allowMissingColumns=True)
     w = (
         Window.partitionBy(*keys, _B)

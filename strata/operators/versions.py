@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.tables import read_if_present
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
@@ -60,11 +62,16 @@ def history(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def last_version_or_none(spark: SparkSession, path: str) -> int | None:
+    """The latest version's number, or None for a table that was never written."""
+    return read_if_present(spark, f"{path}/log", LOG_SCHEMA).agg(F.max("version")).first()[0]
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
-    row = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").agg(F.max("version")).first()
-    if row is None or row[0] is None:
+    version = last_version_or_none(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no versions written under {path}")
-    return int(row[0])
+    return version
 
 
 def read_version(spark: SparkSession, path: str, version: int | None = None, schema: T.StructType | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.keyed_random import keyed_uniform
 from strata.operators.joins import hot_key_join, match_count
 from strata.operators.numbering import number_rows
-from strata.operators.profile import key_summary
+from strata.operators.profile import key_summary, write_report
 from strata.sources.tables import create_namespace, create_table_as, fresh_location, read_table
 
 
@@ -135,7 +135,11 @@ def generate_join_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _probes(spark, tables_dir).count()
     location = fresh_location(spark, "join_bench")
     namespace = "join_bench_" + location.rsplit("-", 1)[-1]
-    out, _ = generate_join_tables(spark, n, m, namespace, location)
+    out, check = generate_join_tables(spark, n, m, namespace, location)
+    ranges = write_report(check, f"{location}/key_check").collect()
+    wrong = [r.label for r in ranges if r.ids != r.rows or r.rows and not 0 <= r.min_id <= r.max_id < max(n, 2)]
+    if wrong:
+        raise ValueError(f"ids outside of the generated range in {', '.join(wrong)}")
     return out
 
 

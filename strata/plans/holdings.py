@@ -292,10 +292,12 @@ def load_months(
 
     ``months`` (default: every month from ``first`` through ``last``) are written with dynamic
     partition overwrite; a listed month without rows gets an empty partition, so reloading any
-    month, in any order, leaves the same table. Returns rows per month of the range.
+    month, in any order, leaves the same table. Listed months may lie outside ``first``..``last``.
+    Returns rows per month of the range.
     """
     spark = holdings.sparkSession
-    lo, hi = _ntz(first), _ntz(_next_month(last))
+    months = None if months is None else [m.replace(day=1) for m in months]
+    lo, hi = _ntz(min([first, *(months or [])])), _ntz(_next_month(max([last, *(months or [])])))
     rows = holdings.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)).withColumn(
         "month", _month("timestamp")
     )

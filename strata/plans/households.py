@@ -27,7 +27,7 @@ from strata.operators.latest import latest_per_key
 from strata.operators.profile import density, preview, profile, write_report
 from strata.operators.sequence import previous_value
 from strata.sources import schemas
-from strata.sources.tables import fresh_location, read_parquet, read_table, write_partitioned
+from strata.sources.tables import fresh_location, read_if_present, read_parquet, read_table, write_partitioned
 
 ADDRESS_PARTS = ("street_address", "zip_code", "location")
 
@@ -117,13 +117,14 @@ def refresh_silver(
 
     The table is partitioned by ``chunk`` and written with dynamic partition overwrite, so
     chunks outside the list keep their files. A listed chunk without input rows is replaced
-    by an empty partition. Returns a profile per written chunk.
+    by an empty partition. Without a list the whole table is replaced, so chunks that are no longer
+    delivered go. Returns a profile per written chunk.
     """
     spark = landing.sparkSession
     rows = silver_rows(landing, width)
     if chunks is not None:
         rows = rows.where(F.col("chunk").isin([int(c) for c in chunks]))
-    write_partitioned(rows, silver_path, "chunk", ["household_id"])
+    write_partitioned(rows, silver_path, "chunk", ["household_id"], dynamic=chunks is not None)
     if chunks is not None:
         present = {r[0] for r in rows.select("chunk").distinct().collect()}
         empty = spark.createDataFrame([], schemas.ADDRESS_SILVER)
@@ -185,13 +186,7 @@ def refresh_silver_and_gold(
 # ---------------------------------------------------------------------------------------
 
 _LEDGER = "ledger"
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], ddl)
+_LEDGER_COLUMNS = "kind STRING, source_file STRING, run INT"
 
 
 def refresh_gold_incremental(persons_landing: DataFrame, addresses_landing: DataFrame, state: str) -> DataFrame:
@@ -204,13 +199,13 @@ def refresh_gold_incremental(persons_landing: DataFrame, addresses_landing: Data
     ledger last, so a run interrupted before that point is simply redone by the next one.
     """
     spark = persons_landing.sparkSession
-    ledger = _read_or_empty(spark, f"{state}/{_LEDGER}", "kind STRING, source_file STRING")
+    ledger = read_if_present(spark, f"{state}/{_LEDGER}", _LEDGER_COLUMNS)
     new_p = persons_landing.join(ledger.where(F.col("kind") == "person"), on="source_file", how="left_anti")
     new_a = addresses_landing.join(ledger.where(F.col("kind") == "address"), on="source_file", how="left_anti")
     touched = new_p.select("household_id").unionByName(new_a.select("household_id")).where(
         F.col("household_id").isNotNull()
     ).distinct()
-    runs = _read_or_empty(spark, f"{state}/touched", "household_id BIGINT, run INT")
+    runs = read_if_present(spark, f"{state}/touched", "household_id BIGINT, run INT")
     last = runs.agg(F.max("run")).first()[0]
     run = 1 if last is None else int(last) + 1
     # The touched ids are stored first (and counted while written); the recomputation then reads
@@ -224,16 +219,20 @@ def refresh_gold_incremental(persons_landing: DataFrame, addresses_landing: Data
         household_income(persons, addresses).write.mode("overwrite").parquet(f"{state}/gold/run={run}")
     files = new_p.select(F.lit("person").alias("kind"), "source_file").unionByName(
         new_a.select(F.lit("address").alias("kind"), "source_file")
-    ).distinct()
+    ).distinct().withColumn("run", F.lit(run))
     files.write.mode("append").parquet(f"{state}/{_LEDGER}")
     return current_gold(spark, state)
 
 
 def current_gold(spark: SparkSession, state: str) -> DataFrame:
-    """Gold rows from the latest run that touched each household."""
-    touched = _read_or_empty(spark, f"{state}/touched", "household_id BIGINT, run INT")
+    """Gold rows from the latest finished run that touched each household.
+
+    A run counts once the ledger names it, so one that stopped halfway changes nothing for readers.
+    """
+    finished = read_if_present(spark, f"{state}/{_LEDGER}", _LEDGER_COLUMNS).select("run").distinct()
+    touched = read_if_present(spark, f"{state}/touched", "household_id BIGINT, run INT").join(finished, "run", "left_semi")
     latest = touched.groupBy("household_id").agg(F.max("run").alias("run"))
-    gold = _read_or_empty(
+    gold = read_if_present(
         spark, f"{state}/gold", "household_id BIGINT, mean_yob FLOAT, household_income BIGINT, full_adress STRING, run INT"
     )
     return gold.join(latest, on=["household_id", "run"], how="inner").select(*schemas.HOUSEHOLD_GOLD.fieldNames())
@@ -346,13 +345,12 @@ def merge_address_deliveries(deliveries: DataFrame, table_path: str) -> DataFram
     """
     spark = deliveries.sparkSession
     incoming = current_addresses(deliveries)
-    try:
-        last = versions.latest_version(spark, table_path)
+    last = versions.last_version_or_none(spark, table_path)
+    if last is None:
+        merged, version = incoming, 1
+    else:
         merged = current_addresses(versions.read_version(spark, table_path, last).unionByName(incoming))
         version = last + 1
-    except Exception:
-        merged = incoming
-        version = 1
     versions.write_version(merged, table_path, version, "merge")
     return versions.read_version(spark, table_path, version)
 

@@ -1,4 +1,4 @@
-"""As-of join: edge cases, the demo dividend payout, and agreement with a brute-force search."""
+"""As-of join: edge cases, dividend payouts, and agreement with a brute-force search."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.asof import asof_join
+from strata.operators import asof
+from strata.operators.asof import _carried_rows, asof_join, prepare_right
 from strata.plans import holdings as hp
 from tests.conftest import assert_same_rows
 
@@ -24,43 +25,33 @@ def test_edge_cases(spark, bucket):
     assert_same_rows(out, LEFT)
 
 
-# Made-up holdings: three symbols on the 1st and 15th of January-October 2023.
-DEMO_HOLDINGS = {
-    "AAPL": [10, 10, 12, 12, 17, 20, 15, 15, 20, 20, 20, 20, 25, 25, 25, 25, 30, 30, 30, 30],
-    "GOOGL": [5, 5, 6, 6, 5, 8, 9, 7, 8, 8, 8, 8, 9, 9, 9, 9, 10, 10, 10, 10],
-    "MSFT": [20, 20, 22, 22, 25, 25, 25, 25, 30, 30, 30, 30, 35, 35, 35, 35, 40, 40, 40, 40],
-}
-DEMO_DIVIDENDS = [
-    ("2023-03-20", "AAPL", 12.80, 20, 256.0),
-    ("2023-09-20", "AAPL", 20.85, 30, 625.5),
-    ("2023-03-20", "GOOGL", 5.50, 8, 44.0),
-    ("2023-09-20", "GOOGL", 4.60, 10, 46.0),
-    ("2023-03-20", "MSFT", 2.20, 25, 55.0),
-    ("2023-09-20", "MSFT", 6.25, 40, 250.0),
-]
-
-
-def _day(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
-def _demo_holdings(spark):
-    rows = []
-    for ticker, values in DEMO_HOLDINGS.items():
-        for i, v in enumerate(values):
-            ts = dt.datetime(2023, i // 2 + 1, 1 if i % 2 == 0 else 15)
-            rows.append((ts, ticker, 100.0, v, ts))
-    return spark.createDataFrame(rows, "timestamp TIMESTAMP_NTZ, stock_ticket STRING, stock_value DOUBLE, holding BIGINT, received_at TIMESTAMP_NTZ")
-
-
-def test_demo_dividend_payout(spark):
-    dividends = spark.createDataFrame(
-        [(_day(d), t, a) for d, t, a, _, _ in DEMO_DIVIDENDS], "timestamp TIMESTAMP_NTZ, stock_ticket STRING, amount DOUBLE"
-    )
-    out = hp.dividend_payout(dividends, _demo_holdings(spark))
-    assert_same_rows(out, [(_day(d), t, a, h, p) for d, t, a, h, p in DEMO_DIVIDENDS])
-    before = hp.holdings_before(_demo_holdings(spark))
-    assert before.count() == 12
+def _at(day: int, hour: int = 0) -> dt.datetime:
+    return dt.datetime(2020, 2, day, hour)
+
+
+def test_dividend_payout_takes_the_position_in_force(spark):
+    # Invented for the test: a sale on the payment day, a correction, a position without shares, and no position yet.
+    holdings = [
+        (_at(3, 9), "KELP", 4.0, 70, _at(3, 9)), (_at(10), "KELP", 4.5, 64, _at(10)), (_at(10), "KELP", 4.5, 61, _at(12)),
+        (_at(10, 15), "KELP", 4.5, 11, _at(10, 15)), (_at(5), "MOSS", 9.0, 0, _at(5)), (_at(20), "FERN", 1.0, 8, _at(20)),
+    ]
+    dividends = [(_at(4), "KELP", 0.5), (_at(10), "KELP", 2.0), (_at(25), "KELP", 1.0), (_at(6), "MOSS", 3.0), (_at(19), "FERN", 7.0)]
+    columns = "timestamp TIMESTAMP_NTZ, stock_ticket STRING"
+    held = spark.createDataFrame(holdings, f"{columns}, stock_value DOUBLE, holding BIGINT, received_at TIMESTAMP_NTZ")
+    out = hp.dividend_payout(spark.createDataFrame(dividends, f"{columns}, amount DOUBLE"), held)
+    expected = zip(dividends, [(70, 35.0), (61, 122.0), (11, 11.0), (0, 0.0), (None, None)])
+    assert_same_rows(out, [(*dividend, *paid) for dividend, paid in expected])
+    assert hp.holdings_before(held, _at(10)).count() == 2
+
+
+def test_one_row_is_carried_in_from_an_earlier_day(spark):
+    busy = spark.range(500).select(F.lit("K").alias("k"), F.col("id").cast("int").alias("t"), F.col("id").alias("v"))
+    later = spark.range(200).select(F.lit("K").alias("k"), (F.col("id") * 1000 + 1000).cast("int").alias("lt"))
+    prepared = prepare_right(busy, ["k"], "t", ["v"], bucket=lambda t: F.floor(t / 1000))
+    earlier = later.select("k", F.lit(0).cast("long"), F.floor(F.col("lt") / 1000)).toDF(f"{asof._K}0", asof._B, asof._TGT)
+    assert _carried_rows(prepared, [f"{asof._K}0"], earlier, F.broadcast).count() == 200
+    out = asof_join(later, busy, ["k"], "lt", "t", ["v"], bucket=lambda t: F.floor(t / 1000))
+    assert {row.v for row in out.collect()} == {499} and out.count() == 200
 
 
 def _brute_force(left, right):

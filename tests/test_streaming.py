@@ -77,5 +77,5 @@ def test_person_files_load_once_and_dedupe(spark):
         files.load_new_person_files(spark, f"{area}/landing", f"{area}/bronze", f"{area}/cp")
     loaded = files.read_person_bronze(spark, f"{area}/bronze")
     assert_same_rows(files.rows_per_file(loaded), persons.groupBy("source_file").count().collect())
-    files.dedupe_person_stream(spark, f"{area}/landing", f"{area}/dedup", f"{area}/cp2", "1 day", 1)
+    files.dedupe_person_stream(spark, f"{area}/landing", f"{area}/dedup", f"{area}/cp2", 1)
     assert_same_rows(files.read_deduped(spark, f"{area}/dedup"), persons.distinct().collect())
