@@ -259,26 +259,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     contexts = stored(found.groupBy("gram", "context").agg(F.count("*").alias("n")), "contexts")
     # Copies of one context: all of it is repeated.
-    whole = found.drop("body").join(contexts.where("n > 1"), ["gram", "context"]).where(F.col("stop") - F.col("start") >= LENGTH)
+    whole = contexts.where("n > 1").select("gram", "context", F.lit(BEFORE).alias("before"), F.lit(LENGTH).alias("after"))
     # Different contexts of one anchor: look for the strings that they share.
-    rivals = contexts.groupBy("gram").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    rivals = contexts.groupBy("gram").agg(F.count("*").alias("rivals"))
+    crowded = stored(rivals.where(F.col("rivals") > CROWDED).select("gram"), "crowded-anchors")
     bodies = found.where("body IS NOT NULL").select("gram", "context", (F.col("place") - F.col("start")).alias("left"), "body")
-    rival_contexts = contexts.join(rivals, "gram")
-    apart = bodies.dropDuplicates(["gram", "context"]).join(rival_contexts, ["gram", "context"])
+
+    def rival_contexts(how: str) -> DataFrame:
+        # The few crowded anchors are told apart first, so that each body is shuffled for one of the two ways only.
+        return bodies.join(crowded, "gram", how).dropDuplicates(["gram", "context"]).join(contexts, ["gram", "context"])
+
     buckets = contexts.count() // BUCKET_CONTEXTS + 1
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         before, after = repeated_around(rows["body"].tolist(), rows["left"].to_numpy(), rows["n"].to_numpy())
-        rows = rows[["gram", "context"]].assign(before=before, after=after)
-        return rows[(before >= 0) & (rows["gram"].notna())]
+        return rows[["gram", "context"]].assign(before=before, after=after)[(before >= 0) & (rows["n"] == 1).to_numpy()]
 
     columns = "gram long, context long, before long, after long"
-    sorted_out = apart.where(f"rivals <= {CROWDED}").groupBy(F.pmod("gram", F.lit(buckets))).applyInPandas(settle, columns)
-    shared = sorted_out.union(_settle_by_counting(apart.where(f"rivals > {CROWDED}")))
-    partly = found.drop("body").join(shared, ["gram", "context"])
-    return whole.select("doc_id", "start", "stop").union(
-        partly.select("doc_id", F.col("place") - F.col("before"), F.col("place") + F.col("after"))
-    )
+    shared = rival_contexts("left_anti").groupBy(F.pmod("gram", F.lit(buckets))).applyInPandas(settle, columns)
+    if not crowded.isEmpty():
+        shared = shared.union(_settle_by_counting(rival_contexts("left_semi")).where("n = 1").drop("n"))
+    spans = found.drop("body").join(whole.union(shared), ["gram", "context"])
+    start = F.greatest("start", F.col("place") - F.col("before"))
+    stop = F.least("stop", F.col("place") + F.col("after"))
+    return spans.select("doc_id", start.alias("start"), stop.alias("stop")).where(F.col("stop") - F.col("start") >= LENGTH)
 
 
 def _settle_by_counting(contexts: DataFrame) -> DataFrame:
@@ -293,7 +297,7 @@ def _settle_by_counting(contexts: DataFrame) -> DataFrame:
     twice = strings.groupBy("gram", "back", "string", "check").agg(F.sum("n").alias("times")).where("times > 1")
     found = strings.join(twice, ["gram", "back", "string", "check"])
     return found.groupBy("gram", "context").agg(
-        F.max("back").cast("long").alias("before"), (LENGTH - F.min("back")).cast("long").alias("after")
+        F.max("back").cast("long").alias("before"), (LENGTH - F.min("back")).cast("long").alias("after"), F.max("n").alias("n")
     )
 
 
