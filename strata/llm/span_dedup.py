@@ -35,6 +35,7 @@ SHALLOW = 64  # bytes sorted word by word before tries take over
 SIEVE_BITS = 28
 BUCKET_CONTEXTS = 30_000  # contexts that one task sorts at a time, about
 CROWDED = 20_000  # an anchor with more different contexts than this is settled by counting
+REMEMBERED = 1 << 19  # contexts that a task remembers, so as not to write their bytes again
 
 
 # ---------------------------------------------------------------------------------------
@@ -237,6 +238,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     sieves = spark.sparkContext.broadcast((_sieve(counted), _sieve(counted.where("mixed"))))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written: set[int] = set()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
@@ -246,39 +248,52 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     continue
                 places, grams, contexts = places[hit], grams[hit], contexts[hit]
                 starts, stops = np.maximum(places - BEFORE, 0), np.minimum(places + LENGTH, len(data))
-                mixed_too = _in_sieve(sieves.value[1], grams)
-                bodies = [data[a:b] if m else None for a, b, m in zip(starts.tolist(), stops.tolist(), mixed_too.tolist())]
+                rival = _in_sieve(sieves.value[1], grams)
+                bodies = [None] * len(places)
+                for k in np.flatnonzero(rival).tolist():
+                    if (context := int(contexts[k])) not in written:
+                        bodies[k] = data[starts[k] : stops[k]]
+                        written.add(context)
+                if len(written) > REMEMBERED:
+                    written.clear()
                 yield _batch({
                     "gram": pa.array(grams.view(np.int64)), "context": pa.array(contexts.view(np.int64)),
                     "doc_id": pa.array(np.full(len(places), doc_id)), "place": pa.array(places),
-                    "start": pa.array(starts), "stop": pa.array(stops), "body": pa.array(bodies, pa.binary()),
+                    "start": pa.array(starts), "stop": pa.array(stops), "rival": pa.array(rival), "body": pa.array(bodies, pa.binary()),
                 })
 
     found = stored(
-        known.mapInArrow(repeated, "gram long, context long, doc_id long, place long, start long, stop long, body binary"), "anchors"
+        known.mapInArrow(
+            repeated, "gram long, context long, doc_id long, place long, start long, stop long, rival boolean, body binary"
+        ),
+        "anchors",
     )
-    contexts = stored(found.groupBy("gram", "context").agg(F.count("*").alias("n")), "contexts")
+    contexts = stored(found.groupBy("gram", "context").agg(F.count("*").alias("n"), F.first("rival").alias("rival")), "contexts")
     # Copies of one context: all of it is repeated.
     whole = contexts.where("n > 1").select("gram", "context", F.lit(BEFORE).alias("before"), F.lit(LENGTH).alias("after"))
     # Different contexts of one anchor: look for the strings that they share.
     rivals = contexts.groupBy("gram").agg(F.count("*").alias("rivals"))
     crowded = stored(rivals.where(F.col("rivals") > CROWDED).select("gram"), "crowded-anchors")
     bodies = found.where("body IS NOT NULL").select("gram", "context", (F.col("place") - F.col("start")).alias("left"), "body")
+    counts = contexts.where("rival").select("gram", "context", "n")
+    buckets = counts.count() // BUCKET_CONTEXTS + 1
 
-    def rival_contexts(how: str) -> DataFrame:
-        # The few crowded anchors are told apart first, so that each body is shuffled for one of the two ways only.
-        return bodies.join(crowded, "gram", how).dropDuplicates(["gram", "context"]).join(contexts, ["gram", "context"])
-
-    buckets = contexts.count() // BUCKET_CONTEXTS + 1
+    def rival_contexts(how: str, *keys: str) -> DataFrame:
+        # Bodies and counts meet where they are needed next, so each body is shuffled once. Tasks wrote a context once each.
+        both = bodies.unionByName(counts, allowMissingColumns=True).join(crowded, "gram", how)
+        dealt = both.withColumn("bucket", F.pmod("gram", F.lit(buckets))).repartition(*keys)
+        return dealt.groupBy("bucket", "gram", "context").agg(
+            F.max("n").alias("n"), F.first("left", ignorenulls=True).alias("left"), F.first("body", ignorenulls=True).alias("body")
+        )
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         before, after = repeated_around(rows["body"].tolist(), rows["left"].to_numpy(), rows["n"].to_numpy())
         return rows[["gram", "context"]].assign(before=before, after=after)[(before >= 0) & (rows["n"] == 1).to_numpy()]
 
     columns = "gram long, context long, before long, after long"
-    shared = rival_contexts("left_anti").groupBy(F.pmod("gram", F.lit(buckets))).applyInPandas(settle, columns)
+    shared = rival_contexts("left_anti", "bucket").groupBy("bucket").applyInPandas(settle, columns)
     if not crowded.isEmpty():
-        shared = shared.union(_settle_by_counting(rival_contexts("left_semi")).where("n = 1").drop("n"))
+        shared = shared.union(_settle_by_counting(rival_contexts("left_semi", "bucket", "gram", "context")).where("n = 1").drop("n"))
     spans = found.drop("body").join(whole.union(shared), ["gram", "context"])
     start = F.greatest("start", F.col("place") - F.col("before"))
     stop = F.least("stop", F.col("place") + F.col("after"))
