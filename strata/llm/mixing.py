@@ -149,13 +149,12 @@ def mix(docs: DataFrame, labels: DataFrame, result: str, targets: dict[str, floa
         tokens = [float(len((text or "").split())) for text in texts]
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in (tokens, *chances.T)], ["tokens", *DOMAINS])
 
-    members = stored(docs.select(member("text").alias("m")).select("m.*"), "domain-members")
-    slopes, _ = fit_rates(members, targets, uses)
+    # Texts are classified once: the steps of the fit and the result read the stored chances.
+    members = stored(docs.withColumn(result, member("text")), "domain-members")
+    slopes, _ = fit_rates(members.select(f"{result}.*"), targets, uses)
     rate = _rate([F.col(result)[name] for name in DOMAINS], slopes)
     draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return docs.withColumn(result, member("text")).withColumn(
-        result, F.col(result).withField("rate", rate).withField("copies", F.floor(rate + draw))
-    )
+    return members.withColumn(result, F.col(result).withField("rate", rate).withField("copies", F.floor(rate + draw)))
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
