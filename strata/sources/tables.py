@@ -1,6 +1,6 @@
 """Reading and writing tables: Parquet and CSV files, catalog tables and namespaces.
 
-Every reader applies a declared schema, so no job pays for (or depends on) type inference.
+Table readers apply a declared schema, so no job pays for (or depends on) type inference.
 Writers map directly onto Spark's save modes: ``errorifexists`` for CREATE TABLE AS,
 ``overwrite`` for a full replace, ``insertInto`` for positional appends, and dynamic partition
 overwrite for replacing only some partitions.
@@ -19,6 +19,8 @@ from strata.sources import schemas
 
 # ISO timestamps with microseconds, as written and read by the CSV helpers.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Stands for a quoted empty field while a CSV file is read, which Spark would take for NULL otherwise.
+_EMPTY_TEXT = "\x00empty\x00"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -56,29 +58,38 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         return spark.createDataFrame([], schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    """Query comma-separated files in place under a declared schema.
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", header: bool = True, multi_line: bool = False
+) -> DataFrame:
+    """Query comma-separated files in place, under a declared schema or else one found by reading them once before.
 
-    Empty unquoted fields are NULL, outer spaces inside fields are kept, and timestamps are
-    ISO text with microseconds. ``mode=FAILFAST`` turns a malformed row into an error instead
-    of a silent NULL.
+    Empty unquoted fields are NULL and quoted ones are empty text. Outer spaces inside fields are kept, and
+    timestamps are ISO text with microseconds. ``mode=FAILFAST`` turns a malformed row into an error instead
+    of a silent NULL. ``multi_line`` is needed if fields hold line breaks; each file is then read by one task.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
+    rows = (
+        reader.option("header", header)
         .option("sep", sep)
         .option("mode", "FAILFAST")
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_TEXT)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
+    texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(f"`{c}`") == _EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")) for c in texts})
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write comma-separated files with a header that ``read_csv`` reads back unchanged."""
+    """Write comma-separated files with a header that ``read_csv`` reads back unchanged.
+
+    Text with line breaks comes back with ``multi_line``.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
@@ -150,11 +161,6 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI (for the few helpers that touch local files)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 # ---------------------------------------------------------------------------------------
 # Catalog tables and namespaces
 # ---------------------------------------------------------------------------------------

@@ -14,12 +14,15 @@ def test_round_trip_keeps_odd_values(spark):
         (dt.datetime(2024, 1, 1, 0, 0, 0, 1), "NRDQ ", 1.1, 5, dt.datetime(2024, 1, 1, 0, 0, 1)),
         (None, None, None, None, dt.datetime(2024, 1, 2)),
         (dt.datetime(2024, 1, 3), " lead", 1e-9, 0, dt.datetime(2024, 1, 3)),
+        (dt.datetime(2024, 1, 3), "", 0.0, -1, dt.datetime(2024, 1, 3)),
+        (dt.datetime(2024, 1, 3), "two\nlines", 0.5, 1, dt.datetime(2024, 1, 3)),
+        (dt.datetime(2024, 1, 3), 'a "quoted" word', 0.5, 1, dt.datetime(2024, 1, 3)),
         (dt.datetime(2024, 1, 3), "a,b", 123456789.123, 2**40, dt.datetime(2024, 1, 3)),
     ]
     df = spark.createDataFrame(rows, schemas.HOLDINGS)
     path = fresh_location(spark, "csv_test")
     write_csv(df, path)
-    back = read_csv(spark, path, schemas.HOLDINGS)
+    back = read_csv(spark, path, schemas.HOLDINGS, multi_line=True)
     assert back.schema == schemas.HOLDINGS
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
@@ -29,3 +32,11 @@ def test_round_trip_of_the_table(spark):
     path = fresh_location(spark, "csv_table")
     write_csv(df, path)
     assert_same_rows(read_csv(spark, path, schemas.HOLDINGS), df.collect())
+
+
+def test_schema_is_found_if_none_is_given(spark):
+    path = fresh_location(spark, "csv_inferred")
+    write_csv(spark.createDataFrame([(1, "x", 0.5), (None, "", 2.0)], "id INT, name STRING, share DOUBLE").coalesce(1), path)
+    back = read_csv(spark, path)
+    assert back.dtypes == [("id", "int"), ("name", "string"), ("share", "double")]
+    assert sorted(map(tuple, back.collect()), key=str) == [(1, "x", 0.5), (None, "", 2.0)]

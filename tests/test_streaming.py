@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans.holdings import dividend_payout
-from strata.sources.tables import fresh_location, local_path, read_table
+from strata.sources.tables import fresh_location, read_table
 from strata.streaming import activity, files, payouts
 from tests.conftest import assert_same_rows, tables_dir
 
@@ -16,12 +16,12 @@ def _arrive(df, folder, pieces, order):
     """Write ``df`` as ``pieces`` files in ``order`` (this is how the test feeds a stream)."""
     scratch = folder + "__parts"
     df.repartitionByRange(pieces, F.col(order)).sortWithinPartitions(order).write.parquet(scratch)
-    os.makedirs(local_path(folder), exist_ok=True)
-    parts = sorted(p for p in os.listdir(local_path(scratch)) if p.endswith(".parquet"))
+    os.makedirs(folder.removeprefix("file:"), exist_ok=True)
+    parts = sorted(p for p in os.listdir(scratch.removeprefix("file:")) if p.endswith(".parquet"))
     names = []
     for i, p in enumerate(parts):
-        dest = os.path.join(local_path(folder), f"{i:04d}.parquet")
-        os.rename(os.path.join(local_path(scratch), p), dest)
+        dest = os.path.join(folder.removeprefix("file:"), f"{i:04d}.parquet")
+        os.rename(os.path.join(scratch.removeprefix("file:"), p), dest)
         os.utime(dest, (1_600_000_000 + i, 1_600_000_000 + i))
         names.append(dest)
     return names
@@ -33,11 +33,11 @@ def test_activity_stream_equals_batch_and_resumes(spark):
     staged = fresh_location(spark, "activity_files")
     paths = _arrive(holdings, staged, 4, "received_at")
     source = f"{area}/source"
-    os.makedirs(local_path(source))
+    os.makedirs(source.removeprefix("file:"))
     # two files arrive, the job runs, two more arrive, the job runs again from its checkpoint
     for batch in (paths[:2], paths[2:]):
         for p in batch:
-            os.rename(p, os.path.join(local_path(source), os.path.basename(p)))
+            os.rename(p, os.path.join(source.removeprefix("file:"), os.path.basename(p)))
         activity.run_activity_stream(spark, source, f"{area}/out", f"{area}/cp", max_files_per_trigger=1)
     assert_same_rows(activity.read_activity(spark, f"{area}/out"), activity.activity_counts(holdings).collect())
 
@@ -60,11 +60,11 @@ def test_payout_stream_equals_batch(spark):
     area = fresh_location(spark, "payout_test")
     paths = _arrive(dividends, fresh_location(spark, "payout_files"), 4, "timestamp")
     source = f"{area}/source"
-    os.makedirs(local_path(source))
+    os.makedirs(source.removeprefix("file:"))
     # half the files arrive, the stream runs and stops; the rest arrive and it resumes
     for wave in (paths[:2], paths[2:], []):
         for p in wave:
-            os.rename(p, os.path.join(local_path(source), os.path.basename(p)))
+            os.rename(p, os.path.join(source.removeprefix("file:"), os.path.basename(p)))
         payouts.run_payout_stream(spark, source, holdings, f"{area}/out", f"{area}/cp", 1)
     assert_same_rows(payouts.read_payouts(spark, f"{area}/out"), dividend_payout(dividends, holdings).collect())
 
