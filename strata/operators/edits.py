@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import strip_ws
+from strata.sources.tables import write_partitioned
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -168,5 +169,8 @@ def version_history(
 
 
 def write_journal(classified: DataFrame, path: str) -> None:
-    """Store classified edits partitioned by batch, so version v reads batches <= v only."""
-    classified.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    """Store classified edits partitioned by batch, so version v reads batches <= v only.
+
+    There are about as many files as batches and tasks together.
+    """
+    write_partitioned(classified, path, "batch_id", dynamic=False)
