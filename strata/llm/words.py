@@ -20,8 +20,6 @@ _LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
 WHOLE = _kinds()  # anything between white space
 PIECES = _kinds(_LETTERS)  # runs of letters, and runs of anything else
 LETTERS = _kinds(_LETTERS + b"0123456789")  # runs of letters and digits; see ``only``
-LINES = np.where(LETTERS == 1, LETTERS, 0)  # the same, with line breaks as words of their own
-LINES[ord("\n")] = 2
 
 powers = np.full(_CHUNK + 1, _BASE, np.uint64)
 powers[0] = 1

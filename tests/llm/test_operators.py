@@ -311,6 +311,37 @@ def test_licences(spark):
     assert found == {(0, "MIT"), (1, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_licences_inside_paragraphs_and_across_them():
+    """Texts with their usual blank lines inside a long document, and notices inside a sentence."""
+    known, texts = licences.Templates(), {name: text for name, text in licences.TEMPLATES if 500 < len(text) < 2000}
+    mit = texts["MIT"].replace("The above", "\n\nThe above").replace("THE\n        SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    gpl = texts["GPL-3.0"].replace("This program is distributed", "\n\nThis program is distributed").replace("You should", "\n\nYou should")
+    assert mit.count("\n\n") == gpl.count("\n\n") == 2
+    for name, carried in {"MIT": mit, "GPL-3.0": gpl}.items():
+        assert known.search(f"{prose(1, 900)} {carried} {prose(2, 900)}") == {name: 1.0}
+        assert known.search(f"{prose(1, 900)}\n\n{carried}\n\n{prose(2, 900)}") == {name: 1.0}
+    assert set(known.search(f"{prose(1, 90)}\n\n{mit}\n\n{prose(2, 9)}\n\n{gpl}")) == {"MIT", "GPL-3.0"}
+    assert set(known.search("Code in this repository is released under the MIT License.")) == {"MIT"}
+    assert not known.search("A report released under the MIT Press imprint.")
+    assert set(known.search("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")) == {"CC-BY-SA-4.0"}
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_best_passage_matches_brute_force(seed):
+    draw = random.Random(seed)
+    template = licences.Template("x", " ".join(draw.choices("abcdefgh", k=12)) + draw.choice(["", " {a b}"]), 0.6)
+    text = " ".join(draw.choices("abcdefghijk", k=60))
+    pairs, own = licences._pairs(text), set(template.pairs.tolist())
+    best = 0.0
+    for start in range(len(pairs)):
+        for end in range(start + 1, len(pairs) + 1):
+            inside = set(pairs[start:end].tolist())
+            if inside >= set(template.needed.tolist()):
+                best = max(best, 2 * len(inside & own) / (len(inside) + len(own)))
+    found = template.passages(pairs)
+    assert max((dice for dice, _, _ in found), default=0.0) == pytest.approx(best if best >= 0.6 else 0.0)
+
+
 # ----------------------------------------------------------------------------- pipeline
 
 
