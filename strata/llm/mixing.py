@@ -8,6 +8,8 @@ one number for each domain from all documents, which one aggregation over the st
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ from strata.llm.common import documents, held_out, stored
 from strata.llm.words import PIECES, word_hashes
 from strata.sources.tables import table_path
 
+_log = logging.getLogger(__name__)
+
 # Domains by label, and the share of all tokens that each should get.
 DOMAINS = ["clean", "toxic", "poor"]
 TARGETS = {"clean": 0.94, "toxic": 0.03, "poor": 0.03}
@@ -29,6 +33,7 @@ TRAITS = 100  # traits that are looked at for each domain
 STEPS = 20
 STEADY = 0.02  # weight of staying near a rate of one, against meeting the targets
 CLOSE = 0.001  # share of all tokens by which the fit may still change
+MISSED = 0.01  # difference from a target share that is reported as a warning
 
 
 def traits(text: str | None) -> np.ndarray:
@@ -108,24 +113,29 @@ def fit_rates(
     ``members`` has a document's ``tokens`` and one column of chances for each domain. Each step follows the gradient of
     the squared errors, with a small weight on staying near a rate of one, and projects the rates. It is scaled by the
     curvature of the documents whose rate isn't zero.
-    A domain with too few tokens for its target isn't stretched: it counts as met when it is used ``uses`` times.
+    The domain with the largest target is used ``uses`` times; documents of domains that are too scarce for their targets
+    are used as often as it takes. A domain that isn't the likeliest one of any document has no tokens to raise, only doubts
+    about the documents of others. It is left as it is, and the others keep the proportions of their targets.
     """
     chances = [F.col(name) for name in DOMAINS]
+    likeliest = [F.sum(F.when(chance == F.greatest(*chances), F.col("tokens"))) for chance in chances]
     pairs = [(i, k) for i in range(len(DOMAINS)) for k in range(i, len(DOMAINS))]
     slopes, total, wanted, steady = np.zeros(len(DOMAINS)), None, None, None
     for step in range(most_steps + 1):
         rate = _rate(chances, slopes)
         sums = [F.sum(F.col("tokens") * rate * chance) for chance in chances]
-        sums += [F.sum(F.when(rate > 0, F.col("tokens") * chances[i] * chances[k])) for i, k in pairs]
+        sums += [F.sum(F.when(rate > 0, F.col("tokens") * chances[i] * chances[k])) for i, k in pairs] + likeliest
         found = np.array([value or 0.0 for value in members.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()])
         now, curve = found[: len(DOMAINS)], np.zeros((len(DOMAINS), len(DOMAINS)))
+        own = found[len(sums) - len(DOMAINS) :]
         for (i, k), value in zip(pairs, found[len(DOMAINS) :]):
             curve[i, k] = curve[k, i] = value
         if total is None:
-            largest = max(range(len(DOMAINS)), key=lambda k: targets[DOMAINS[k]])
-            total = uses * now[largest] / targets[DOMAINS[largest]]
-            steady = STEADY * now + 1e-9
-            wanted = np.minimum(np.array([targets[name] for name in DOMAINS]) * total, uses * now)
+            shares = np.array([targets[name] for name in DOMAINS])
+            largest = int(np.argmax(np.where(own > 0, shares, 0)))
+            total = uses * now[largest] / max(shares[largest], 1e-9)
+            wanted = np.where(own > 0, shares * total, np.minimum(shares * total, uses * now))
+            steady = STEADY * np.minimum(now, wanted) + 1e-9
         slope = now - wanted - steady * slopes
         if np.abs(slope).max() <= CLOSE * total or step == most_steps:
             break
@@ -151,7 +161,10 @@ def mix(docs: DataFrame, labels: DataFrame, result: str, targets: dict[str, floa
 
     # Texts are classified once: the steps of the fit and the result read the stored chances.
     members = stored(docs.withColumn(result, member("text")), "domain-members")
-    slopes, _ = fit_rates(members.select(f"{result}.*"), targets, uses)
+    slopes, shares = fit_rates(members.select(f"{result}.*"), targets, uses)
+    missed = any(abs(shares[name] - targets[name]) > MISSED for name in DOMAINS)
+    reached = ", ".join(f"{name} {shares[name]:.1%} of {targets[name]:.1%}" for name in DOMAINS)
+    _log.log(logging.WARNING if missed else logging.INFO, "Shares of the tokens reached, of those wanted: %s", reached)
     rate = _rate([F.col(result)[name] for name in DOMAINS], slopes)
     draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     return members.withColumn(result, F.col(result).withField("rate", rate).withField("copies", F.floor(rate + draw)))

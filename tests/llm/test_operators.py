@@ -298,6 +298,26 @@ def test_mixture_meets_its_targets(spark, labelled):
     assert mixing.mix(docs_of(spark, ODD), labelled[1], "mix").count() == len(ODD)
 
 
+def members_of(spark, *counts):
+    """Equally long documents, so many of each domain."""
+    rows = [(100.0, *(float(k == domain) for k in range(3))) for domain, count in enumerate(counts) for _ in range(count)]
+    return spark.createDataFrame(rows, "tokens double, clean double, toxic double, poor double")
+
+
+@pytest.mark.parametrize("counts", [(98, 1, 1), (10, 45, 45), (40, 59, 1)])
+def test_scarce_domains_are_raised_to_their_targets(spark, counts):
+    targets = {"clean": 0.5, "toxic": 0.25, "poor": 0.25}
+    assert mixing.fit_rates(members_of(spark, *counts), targets)[1] == pytest.approx(targets, abs=0.01)
+
+
+def test_domains_without_tokens_are_reported(spark, labelled, caplog):
+    shares = mixing.fit_rates(members_of(spark, 90, 10, 0), {"clean": 0.5, "toxic": 0.25, "poor": 0.25})[1]
+    assert shares == pytest.approx({"clean": 2 / 3, "toxic": 1 / 3, "poor": 0.0}, abs=0.01)
+    docs = labelled[0].join(labelled[1].where("quality = 1"), "doc_id", "left_semi")
+    mixing.mix(docs, labelled[1].where("quality = 1"), "mix")
+    assert "poor 0.0% of 3.0%" in caplog.text
+
+
 # ----------------------------------------------------------------------------- licences
 
 
