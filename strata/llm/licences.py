@@ -11,6 +11,7 @@ Licences resemble each other. Where passages of several ones overlap, the licenc
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,71 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License."),
     ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
     ("CC-BY-NC-4.0", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."),
+    (
+        "GPL-2.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as
+        published by the Free Software Foundation; either {version 2} of the License, or (at your option) any later version.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should
+        have received a copy of the GNU General Public License along with this program; if not, write to the Free
+        Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
+    ),
+    (
+        "LGPL-2.1",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
+        published by the Free Software Foundation; either {version 2.1} of the License, or (at your option) any later version.
+        This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details. You should
+        have received a copy of the GNU Lesser General Public License along with this library; if not, write to the Free
+        Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
+    ),
+    (
+        "LGPL-3.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
+        published by the Free Software Foundation; either {version 3} of the License, or (at your option) any later version.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details. You should
+        have received a copy of the GNU Lesser General Public License along with this program; if not, see https://www.gnu.org/licenses/.""",
+    ),
+    (
+        "AGPL-3.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as
+        published by the Free Software Foundation; either {version 3} of the License, or (at your option) any later version.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details. You should
+        have received a copy of the GNU Affero General Public License along with this program; if not, see https://www.gnu.org/licenses/.""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    ("BSD-3-Clause", "Use of this source code is governed by a {BSD-style license} that can be found in the LICENSE file."),
+    ("CC0-1.0", "To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under {CC0 1.0}."),
+    ("Unlicense", "Released under {the Unlicense}."),
+]
+
+# How notices of one sentence call a licence.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+} | {
+    f"{short}-{version}": [f"GNU {name}General Public License{by}{version.removesuffix('.0')}" for by in (" v", ", version ", " ")]
+    + [f"{short} v{version.removesuffix('.0')}", f"{short} {version.removesuffix('.0')}"]
+    for short, name, version in [
+        ("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0"),
+    ]
+}
+TEMPLATES += [(licence, f"Licensed under the {{{name}}} license.") for licence, names in NAMES.items() for name in names]
+TEMPLATES += [(licence, f"{{SPDX-License-Identifier: {licence}}}") for licence in sorted({licence for licence, _ in TEMPLATES})]
+# Full texts, in files named after their licences.
+TEMPLATES += [
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda file: file.name)
 ]
 
 

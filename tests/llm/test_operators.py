@@ -346,6 +346,24 @@ def test_licences_inside_paragraphs_and_across_them():
     assert set(known.search("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")) == {"CC-BY-SA-4.0"}
 
 
+@pytest.mark.parametrize("name", sorted({name for name, _ in licences.TEMPLATES}))
+def test_each_licence_is_told_from_its_relatives(name):
+    known = licences.Templates()
+    for text in [text for own, text in licences.TEMPLATES if own == name]:
+        assert set(known.search(f"{prose(1, 50)}\n\n{text}\n\n{prose(2, 50)}")) == {name}
+
+
+def test_common_licences_are_known():
+    full = {name for name, text in licences.TEMPLATES if len(text) > 900}
+    assert full >= {
+        "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense",
+    }
+    known = licences.Templates()
+    assert set(known.search("This library is distributed under the BSD 3-Clause License.")) == {"BSD-3-Clause"}
+    assert set(known.search("It is licensed under the GNU Lesser General Public License v3.0, as before.")) == {"LGPL-3.0"}
+    assert not known.search("It is licensed under the Apache License, Version 1.1.")
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_best_passage_matches_brute_force(seed):
     draw = random.Random(seed)
