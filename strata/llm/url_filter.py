@@ -3,7 +3,8 @@
 URLs that a rule allows teach one model how good URLs read, blocked ones teach the other. Both are Markov
 models of variable order: the probability of a character follows the longest context seen, smoothed with all shorter
 ones. A URL without a rule is blocked if its log-likelihood difference, divided by its length, is below a threshold.
-The threshold is set on rule-judged URLs that the models haven't seen.
+The threshold is set on rule-judged URLs that the models haven't seen. The models read all that follows
+the scheme, query and fragment included.
 
 Everything is an aggregation or a join on character runs, so the models may grow with the corpus.
 """
@@ -36,6 +37,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), path
 
 
+def without_scheme(url: Column, host: Column) -> Column:
+    """A URL from its ``host`` on, as ``host_and_path`` gives it, to the end; all of it without ``://``, empty for null."""
+    at = F.instr(url, "://")
+    lowered = F.concat(host, url.substr(at + 3 + F.length(host), F.length(url)))
+    return F.coalesce(F.when(at > 0, lowered).otherwise(url), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule, such as ``example.net/en/``, that fits the host or a parent domain and the path's start."""
 
@@ -83,34 +91,33 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, score), one row for each row of ``pages`` (page_id, url).
 
     ``verdict`` is the rule's where one fits, else it is ``block`` for a ``score`` below the threshold and ``allow``
-    otherwise. ``score`` is the mean log-likelihood ratio by character, null for an empty host and path, which are
-    allowed. Repeated rows stay, other columns are ignored. If the rules give no examples of one kind, no score blocks.
+    otherwise. ``score`` is the mean log-likelihood ratio by character, null where nothing follows the
+    scheme, which is allowed. Repeated rows stay, other columns are ignored. If the rules give no examples of one kind, no score blocks.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
+    urls = pages.select("page_id", host.alias("host"), path.alias("path"), without_scheme(F.col("url"), host).alias("read")).withColumn(
         "rule", matching_rule(F.col("host"), F.col("path"), rules)
     )
     # Equal addresses are read once: a site behind a large share of the pages costs no more than its different URLs.
     good = reduce(lambda found, rule: found | (F.col("rule") == rule), [r for r, v in rules.items() if v == "allow"], F.lit(False))
     address = (
-        urls.groupBy("host", "path", "rule").agg(F.count("*").alias("pages"))
-        .withColumn("read", F.concat("host", "path"))
+        urls.groupBy("host", "path", "rule", "read").agg(F.count("*").alias("pages"))
         .withColumn("good", F.when(F.col("rule").isNotNull(), good))
-        .withColumn("teaches", F.col("good").isNotNull() & (F.pmod(F.xxhash64("read"), F.lit(CALIBRATE_ON)) != 0))
+        .withColumn("teaches", F.col("good").isNotNull() & (F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(CALIBRATE_ON)) != 0))
     )
-    address = stored(address.withColumn("address", F.xxhash64("host", "path")), "addresses")
+    address = stored(address.withColumn("address", F.xxhash64("read")), "addresses")
     runs = _runs(address.select("address", "pages", "good", "teaches", "read"), CONTEXT)
     count = lambda kind: F.coalesce(F.sum(F.when(F.col("teaches") & kind, F.col("pages"))), F.lit(0))
     ratios = run_scores(runs.groupBy("run").agg(count(F.col("good")).alias("good"), count(~F.col("good")).alias("bad")))
     scores = runs.select("address", "run").join(ratios, "run").groupBy("address").agg(F.avg("ratio").alias("score"))
-    scored = stored(address.join(scores, "address", "left").select("host", "path", "pages", "good", "teaches", "score"), "scores")
+    scored = stored(address.join(scores, "address", "left").select("read", "pages", "good", "teaches", "score"), "scores")
     threshold = best_threshold(scored.where(F.col("good").isNotNull() & ~F.col("teaches") & F.col("score").isNotNull()))
-    judged = scored.crossJoin(F.broadcast(threshold)).select("host", "path", "score", "threshold")
+    judged = scored.crossJoin(F.broadcast(threshold)).select("read", "score", "threshold")
     verdict = (
         F.when(F.coalesce(good, F.lit(False)), "allow").when(F.col("rule").isNotNull(), "block")
         .when(F.col("score") < F.col("threshold"), "block").otherwise("allow")
     )
-    return urls.join(judged, ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return urls.join(judged, "read").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def best_threshold(scored: DataFrame) -> DataFrame:

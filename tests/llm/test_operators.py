@@ -70,6 +70,15 @@ def test_url_models_follow_the_rules_examples(spark):
     assert found == {120: "allow", 121: "block"}
 
 
+def test_url_models_read_queries_and_urls_without_scheme(spark):
+    good = [f"http://a{i}.example.org/fr/{i}?topic=story" for i in range(60)]
+    bad = [f"http://b{i}.shop.net/{i}?buy=cheap-pills" for i in range(60)]
+    new = ["http://a7.example.org/en/5?topic=story", "http://a7.example.org/en/5?buy=cheap-pills", "q.shop.biz/5?buy=cheap-pills"]
+    pages = spark.createDataFrame(list(enumerate(good + bad + new)), "page_id long, url string")
+    found = {row.page_id: row.verdict for row in url_filter.judge_urls(pages).where("rule IS NULL").collect()}
+    assert found == {120: "allow", 121: "block", 122: "block"}
+
+
 def test_run_scores_match_the_recursion(spark):
     runs = {"abc": (3, 1), "xbc": (0, 2), "abd": (1, 0), "zzz": (0, 0)}
     rows = spark.createDataFrame([(r, *n) for r, n in runs.items()], "run string, good long, bad long")
