@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from strata.sources.tables import fresh_location, table_path
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+# Folders that ``stored`` wrote, by the rows that it returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder on the cluster's shared storage, and read back.
 
@@ -20,7 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_location(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[rows] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Deletes what ``stored`` wrote and returned as ``rows``, once nothing will read it any more."""
+    folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(rows))
+    folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
