@@ -29,7 +29,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AHEAD = 2  # characters behind a piece that can matter to where it ends
 LONG_TEXT = 1 << 20  # characters split at a time
-REMEMBERED = 1 << 19  # pieces, and pairs of tokens, that a task remembers
+REMEMBERED = 1 << 17  # pieces, and pairs of tokens, that a task remembers
 SHORT_PIECE = 64  # bytes; longer pieces aren't remembered
 
 _split = regex.compile(PATTERN)
