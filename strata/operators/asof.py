@@ -217,3 +217,64 @@ def asof_join_prepared(
         *[F.lit(None).cast(t).alias(o) for o, t in prepared.out_types.items()],
     )
     return out.unionByName(missing)
+
+
+# ---------------------------------------------------------------------------------------
+# What was known at the time
+# ---------------------------------------------------------------------------------------
+
+
+def asof_join_known(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_time: str,
+    right_time: str,
+    known_time: str,
+    right_cols: Mapping[str, str],
+    tie_break: Sequence[str] = (),
+    bucket: Callable[[Column], Column] = day_bucket,
+) -> DataFrame:
+    """``asof_join`` among the right rows that were known at the left row's time.
+
+    A right row holds from ``right_time`` on and is known from ``known_time`` on. A left row gets, of the rows for which both lie at
+    or before its own time, the one with the latest ``right_time``, then the greatest ``tie_break`` tuple (NULL lowest).
+    Each left row yields one output row, with NULL right columns without a match. Right rows with a NULL key or time never match.
+
+    Rows come to count when the later of their two times is reached, and the best one so far is a running maximum in that order.
+    Each (key, bucket) is first reduced to its best row. A window per key over these, one row for each bucket, gives what a
+    bucket starts with; only buckets with left rows are then looked at row by row.
+    """
+    by = list(by)
+    keys = [f"{_K}{i}" for i in range(len(by))]
+    order = [right_time, *tie_break, *right_cols.values()]
+    best = F.struct(null_lowest_key(*order).alias(_O), F.struct(*[F.col(src).alias(out) for out, src in right_cols.items()]).alias(_P))
+    valid = F.col(right_time).isNotNull() & F.col(known_time).isNotNull()
+    for k in by:
+        valid = valid & F.col(k).isNotNull()
+    counts_from = F.greatest(right_time, known_time)
+    rows = right.where(valid).select(
+        *[F.col(k).alias(kk) for k, kk in zip(by, keys)], counts_from.alias(_T), bucket(counts_from).alias(_B), best.alias(_P)
+    )
+    # Equal left rows ask the same question, so it is asked once for each key and time.
+    asked = left.select(*[F.col(k).alias(kk) for k, kk in zip(by, keys)], F.col(left_time).alias(_T)).dropna().distinct()
+    asked = asked.withColumn(_B, bucket(F.col(_T)))
+    buckets = asked.select(*keys, _B).distinct()
+
+    until = Window.partitionBy(*keys).orderBy(_B, _S).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = rows.groupBy(*keys, _B).agg(F.max(_P).alias(_P)).withColumn(_S, F.lit(1))
+    # A bucket's own rows sort after its question, so the maximum covers earlier buckets only.
+    before = summary.unionByName(buckets.withColumn(_S, F.lit(0)), allowMissingColumns=True)
+    before = before.withColumn(_P, F.max(_P).over(until)).where((F.col(_S) == 0) & F.col(_P).isNotNull())
+
+    within = Window.partitionBy(*keys, _B).orderBy(F.col(_T).asc_nulls_first(), _S).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = (
+        before.select(*keys, _B, _P, F.lit(0).alias(_S))
+        .unionByName(rows.join(buckets, [*keys, _B], "left_semi").withColumn(_S, F.lit(0)), allowMissingColumns=True)
+        .unionByName(asked.withColumn(_S, F.lit(1)), allowMissingColumns=True)
+    )
+    found = every.withColumn(_P, F.max(_P).over(within)).where(F.col(_S) == 1).select(*keys, _T, F.col(f"{_P}.{_P}").alias(_P))
+    match = F.col(left_time) == F.col(_T)
+    for k, kk in zip(by, keys):
+        match = match & (F.col(k) == F.col(kk))
+    return left.join(found, match, "left").select(*left.columns, *[F.col(f"{_P}.`{out}`").alias(out) for out in right_cols])

@@ -1,8 +1,9 @@
-"""Previous value in a per-key sequence, spread over time buckets.
+"""Previous value and running total in a per-key sequence, spread over time buckets.
 
 ``lag`` over ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here the lag runs
 within (key, bucket); the first row of each bucket takes the last value of the key's nearest
 earlier non-empty bucket, found from a one-row-per-bucket summary. Same answer, bounded tasks.
+Running totals work alike: a total within the bucket plus that of all earlier buckets.
 """
 
 from __future__ import annotations
@@ -60,3 +61,22 @@ def previous_value(
     d = d.join(prev, on=on, how="left")
     d = d.withColumn(out, F.when(F.col(_FIRST), F.col(_PREV_LAST)).otherwise(F.col(_LAG)))
     return d.drop(_FIRST, _LAG, _PREV_LAST, *right, *([] if bucket_col else [_B]))
+
+
+def running_total(
+    df: DataFrame, by: Sequence[str], order: str, value: str, out: str, bucket: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the earlier rows in ``order`` within ``by`` (0 for the first).
+
+    ``order`` must be unique within a key, and keys must not be NULL. ``bucket`` maps the order column to a
+    coarser bucket that splits hot keys across tasks.
+    """
+    by = list(by)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn(_B, bucket(F.col(order)))
+    sums = rows.groupBy(*by, _B).agg(F.sum(value).alias(_LAST))
+    before = F.coalesce(F.sum(_LAST).over(earlier(Window.partitionBy(*by).orderBy(_B))), F.lit(0))
+    sums = sums.select(*by, _B, before.alias(_PREV_LAST))
+    within = F.coalesce(F.sum(value).over(earlier(Window.partitionBy(*by, _B).orderBy(order))), F.lit(0))
+    joined = rows.withColumn(_LAG, within).join(sums, [*by, _B])
+    return joined.select(*df.columns, (F.col(_LAG) + F.col(_PREV_LAST)).alias(out))

@@ -218,32 +218,30 @@ def portfolio_value_by_month(positions: DataFrame) -> DataFrame:
     )
 
 
+def effective_positions(holdings: DataFrame) -> DataFrame:
+    """One row per (symbol, time): the latest arrival, then the largest holding, then the highest price.
+
+    ``corrections`` counts the other rows at that time. A partial aggregate, so a time with very many rows
+    costs one row per task.
+    """
+    order = null_lowest_key(*TIE_BREAK, "stock_value")
+    return (
+        _valid(holdings)
+        .groupBy("stock_ticket", "timestamp")
+        .agg(F.max_by(F.struct("holding", "stock_value"), order).alias("__row"), (F.count(F.lit(1)) - 1).alias("corrections"))
+        .select("stock_ticket", "timestamp", "__row.holding", "__row.stock_value", "corrections")
+    )
+
+
 def holding_changes(holdings: DataFrame) -> DataFrame:
     """Effective holding at each distinct (symbol, time), the previous one and the change.
 
-    One window pass over (symbol, day) ordered by (time, arrival, holding) marks the last row
-    of each time as the effective one and counts the rows at that time; the lag to the
-    previous time then runs on the effective rows under the same partitioning, carrying the
-    previous day's last holding into each day's first row. Day buckets keep the largest
-    window partition to one symbol-day however many rows a symbol carries.
+    The lag runs within (symbol, day) and carries the previous day's last holding into each day's
+    first row, so a symbol with very many rows is spread over day-sized window partitions.
     """
-    rows = _valid(holdings).withColumn("__m", day_bucket(F.col("timestamp")))
-    ordered = Window.partitionBy("stock_ticket", "__m").orderBy(
-        F.col("timestamp"), *[F.col(c).asc_nulls_first() for c in (*TIE_BREAK, "stock_value")]
-    )
-    same_time = Window.partitionBy("stock_ticket", "__m", "timestamp")
-    marked = rows.withColumn("__next", F.lead("timestamp").over(ordered)).withColumn(
-        "corrections", F.count(F.lit(1)).over(same_time) - 1
-    )
-    eff = marked.where(F.col("__next").isNull() | (F.col("__next") != F.col("timestamp")))
-    out = previous_value(eff, ["stock_ticket"], "timestamp", "holding", "prev_holding", bucket_col="__m")
+    out = previous_value(effective_positions(holdings), ["stock_ticket"], "timestamp", "holding", "prev_holding", day_bucket)
     return out.select(
-        "stock_ticket",
-        "timestamp",
-        "holding",
-        "prev_holding",
-        (F.col("holding") - F.col("prev_holding")).alias("change"),
-        F.col("corrections").cast("long").alias("corrections"),
+        "stock_ticket", "timestamp", "holding", "prev_holding", (F.col("holding") - F.col("prev_holding")).alias("change"), "corrections"
     )
 
 
