@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from strata.plans import benchmark, catalog, entries, generate, holdings, households
+from strata.plans import benchmark, catalog, entries, generate, holdings, household_reports, households, settlement
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (households, holdings, entries, benchmark, generate, catalog):
+    for module in (households, household_reports, holdings, settlement, entries, benchmark, generate, catalog):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 params = list(inspect.signature(fn).parameters.values())

@@ -66,7 +66,28 @@ def classify_edits(
 def batch_winners(valid: DataFrame, key: str = "id") -> DataFrame:
     """The winning edit per (key, target, batch): latest ``updated_at``, then highest ``update_id``."""
     order = F.struct(F.col("updated_at"), F.col("update_id"))
-    return valid.groupBy(key, "target", "batch_id").agg(F.max_by(F.col("value"), order).alias("value"))
+    won = valid.groupBy(key, "target", "batch_id").agg(F.max_by(F.struct("value", "update_id"), order).alias("__won"))
+    return won.select(key, "target", "batch_id", "__won.value", "__won.update_id")
+
+
+def value_changes(base: DataFrame, valid: DataFrame, editable: Mapping[str, T.DataType], key: str = "id") -> DataFrame:
+    """(key, target, batch_id, old_value, new_value, update_id): each value that a batch changed, and the edit that set it.
+
+    A batch's winning edit changes a value if it differs (NULL-safe) from what the last earlier batch with an edit for it set, or else
+    from the base table's. So changes come from the edits and the base values alone; no table state is made per version.
+    """
+    base_text = base.select(F.col(key), *[F.col(c).cast("string").alias(f"__b_{c}") for c in editable])
+    cells = batch_winners(valid, key).join(base_text, on=key, how="inner")
+    base_value = F.lit(None).cast("string")
+    for c in editable:
+        base_value = F.when(F.col("target") == F.lit(c), F.col(f"__b_{c}")).otherwise(base_value)
+    w = Window.partitionBy(key, "target").orderBy("batch_id")
+    before = F.coalesce(F.lag(F.struct(F.col("value").alias("v"))).over(w), F.struct(base_value.alias("v")))
+    return (
+        cells.withColumn("__before", before)
+        .select(key, "target", "batch_id", F.col("__before.v").alias("old_value"), F.col("value").alias("new_value"), "update_id")
+        .where(~F.col("new_value").eqNullSafe(F.col("old_value")))
+    )
 
 
 def apply_edits(
@@ -107,35 +128,15 @@ def version_history(
 ) -> DataFrame:
     """version, operation, rows, changed_rows, total_amount for version 0 and every batch present.
 
-    A row changes at batch b when a winning edit of b sets some column to a value that differs
-    (NULL-safe) from the column's value before b, so each version's figures come from the
-    edits alone plus the base values of the edited cells: no table state is materialised per
-    version. Batches whose edits were all rejected still make a version.
+    A version's figures come from its ``value_changes`` alone. Batches whose edits were all rejected still make a version.
     """
-    valid = classified.where(F.col("reason").isNull())
-    winners = batch_winners(valid, key)
-    base_text = base.select(
-        F.col(key), *[F.col(c).cast("string").alias(f"__b_{c}") for c in editable]
-    )
-    cells = winners.join(base_text, on=key, how="inner")
-    base_value = F.lit(None).cast("string")
-    for c in editable:
-        base_value = F.when(F.col("target") == F.lit(c), F.col(f"__b_{c}")).otherwise(base_value)
-    w = Window.partitionBy(key, "target").orderBy("batch_id")
-    cells = cells.withColumn("__prev", F.coalesce(F.lag(F.struct(F.col("value").alias("v"))).over(w), F.struct(base_value.alias("v"))))
-    cells = cells.withColumn("__prev_v", F.col("__prev.v")).withColumn(
-        "__changed", ~F.col("value").eqNullSafe(F.col("__prev_v"))
-    )
-    changed = (
-        cells.where(F.col("__changed"))
-        .groupBy("batch_id")
-        .agg(F.count_distinct(F.col(key)).alias("changed_rows"))
-    )
+    changes = value_changes(base, classified.where(F.col("reason").isNull()), editable, key)
+    changed = changes.groupBy("batch_id").agg(F.count_distinct(F.col(key)).alias("changed_rows"))
     amount_type = dict((f.name, f.dataType) for f in base.schema.fields)[amount]
-    new_amt = F.col("value").cast(amount_type).cast("long")
-    old_amt = F.col("__prev_v").cast(amount_type).cast("long")
+    new_amt = F.col("new_value").cast(amount_type).cast("long")
+    old_amt = F.col("old_value").cast(amount_type).cast("long")
     deltas = (
-        cells.where((F.col("target") == F.lit(amount)) & F.col("__changed"))
+        changes.where(F.col("target") == F.lit(amount))
         .groupBy("batch_id")
         .agg(
             F.sum(F.coalesce(new_amt, F.lit(0)) - F.coalesce(old_amt, F.lit(0))).alias("__d_total"),

@@ -119,6 +119,17 @@ def edit_history(spark: SparkSession, store: str) -> DataFrame:
     return edits.version_history(read_base(spark, store), read_journal(spark, store), EDITABLE)
 
 
+def edit_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Every value that differs between a version and the one before it, with the edit that set it.
+
+    Writing the new values onto version 0 in version order gives the latest version.
+    """
+    valid = read_journal(spark, store).where(F.col("reason").isNull())
+    return edits.value_changes(read_base(spark, store), valid, EDITABLE).select(
+        F.col("batch_id").alias("version"), "id", F.col("target").alias("column_name"), "old_value", "new_value", "update_id"
+    )
+
+
 def median_batch(spark: SparkSession, store: str) -> int:
     """The median of the batch ids present, rounded down (0 when there are none)."""
     m = read_journal(spark, store).select("batch_id").distinct().agg(F.median("batch_id")).first()[0]
@@ -192,6 +203,10 @@ def entry_version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return edit_history(spark, _edit_store(spark, tables_dir))
 
 
+def entry_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return edit_changes(spark, _edit_store(spark, tables_dir))
+
+
 def entry_as_of_version_job(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
     store = _edit_store(spark, tables_dir)
     v = median_batch(spark, store) if version is None else int(version)
@@ -316,3 +331,15 @@ SORTED_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS ordinal, id, category, amount, flag
 FROM entry_base ORDER BY id LIMIT 5
 """
+
+ENTRY_CHANGE_FEED_SQL = f"""
+WITH e AS (SELECT * FROM ({SQL_CLASSIFIED_EDITS}) WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY id, target, batch_id ORDER BY updated_at DESC, update_id DESC) = 1),
+b AS (UNPIVOT (SELECT id, category, CAST(amount AS VARCHAR) AS amount, flag FROM entry_base)
+      ON COLUMNS(* EXCLUDE id) INTO NAME target VALUE value),
+v AS (SELECT id, target, batch_id, value, update_id FROM e UNION ALL
+      SELECT k.id, k.target, 0, b.value, NULL FROM (SELECT DISTINCT id, target FROM e) k LEFT JOIN b USING (id, target)),
+o AS (SELECT *, lag(value) OVER (PARTITION BY id, target ORDER BY batch_id) AS old_value FROM v)
+SELECT batch_id AS version, id, target AS column_name, old_value, value AS new_value, update_id
+FROM o WHERE batch_id > 0 AND value IS DISTINCT FROM old_value
+"""

@@ -710,13 +710,13 @@ def gold_income_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The tables are views named as in the folder of tables.
 # ---------------------------------------------------------------------------------------
 
-def _sql_part(c: str) -> str:
+def sql_part(c: str) -> str:
     return f"nullif(trim(CAST({c} AS VARCHAR), {SQL_WHITESPACE}), '')"
 
 
 SQL_FULL_ADDRESS = (
-    f"nullif(trim(concat_ws(', ', lower({_sql_part('street_address')}), "
-    f"nullif(concat_ws(' ', {_sql_part('zip_code')}, lower({_sql_part('location')})), '')), ', '), '')"
+    f"nullif(trim(concat_ws(', ', lower({sql_part('street_address')}), "
+    f"nullif(concat_ws(' ', {sql_part('zip_code')}, lower({sql_part('location')})), '')), ', '), '')"
 )
 
 NORMALIZE_ADDRESS_SQL = f"""
@@ -784,10 +784,10 @@ UNION ALL SELECT household_id, 'person' AS source FROM person_landing
 ADDRESS_QUARANTINE_SQL = f"""
 SELECT * FROM (
   SELECT household_id, zip_code, location,
-    CASE WHEN {_sql_part('street_address')} IS NULL AND {_sql_part('zip_code')} IS NULL
-              AND {_sql_part('location')} IS NULL THEN 'no_address'
-         WHEN {_sql_part('zip_code')} IS NULL THEN 'missing_zip'
-         WHEN {_sql_part('zip_code')} NOT IN (SELECT zip_code FROM postal_codes) THEN 'unknown_zip'
+    CASE WHEN {sql_part('street_address')} IS NULL AND {sql_part('zip_code')} IS NULL
+              AND {sql_part('location')} IS NULL THEN 'no_address'
+         WHEN {sql_part('zip_code')} IS NULL THEN 'missing_zip'
+         WHEN {sql_part('zip_code')} NOT IN (SELECT zip_code FROM postal_codes) THEN 'unknown_zip'
     END AS reason
   FROM address_landing) WHERE reason IS NOT NULL
 """
@@ -837,9 +837,9 @@ FROM s GROUP BY size
 
 ADDRESS_QUALITY_BY_CHUNK_SQL = f"""
 SELECT {SQL_CHUNK} AS chunk, count(*) AS rows,
-  count(*) FILTER (WHERE {_sql_part('street_address')} IS NULL) AS no_street,
-  count(*) FILTER (WHERE {_sql_part('zip_code')} IS NULL) AS no_zip,
-  count(*) FILTER (WHERE {_sql_part('location')} IS NULL) AS no_location,
+  count(*) FILTER (WHERE {sql_part('street_address')} IS NULL) AS no_street,
+  count(*) FILTER (WHERE {sql_part('zip_code')} IS NULL) AS no_zip,
+  count(*) FILTER (WHERE {sql_part('location')} IS NULL) AS no_location,
   count(*) FILTER (WHERE {SQL_FULL_ADDRESS} IS NULL) AS no_full_adress,
   count(*) FILTER (WHERE coalesce(street_address <> trim(street_address, {SQL_WHITESPACE}), false)
                       OR coalesce(zip_code <> trim(zip_code, {SQL_WHITESPACE}), false)
@@ -874,7 +874,7 @@ FROM person_landing
 HOUSEHOLD_INCOME_BY_COUNTY_SQL = f"""
 WITH p AS ({LATEST_PERSON_RECORDS_SQL}),
 ph AS (SELECT household_id, count(*) AS n, sum(income) AS inc FROM p GROUP BY household_id),
-home AS (SELECT household_id, {_sql_part('zip_code')} AS zip FROM ({ADDRESS_UPSERT_SQL}))
+home AS (SELECT household_id, {sql_part('zip_code')} AS zip FROM ({ADDRESS_UPSERT_SQL}))
 SELECT c.county, count(*) AS households, CAST(sum(ph.n) AS BIGINT) AS persons, CAST(sum(ph.inc) AS BIGINT) AS total_income
 FROM ph LEFT JOIN home ON ph.household_id = home.household_id
 LEFT JOIN postal_codes c ON c.zip_code = home.zip

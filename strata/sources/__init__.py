@@ -7,6 +7,7 @@ from strata.sources.tables import (
     create_namespace,
     create_table,
     create_table_as,
+    csv_columns,
     drop_tables,
     fresh_location,
     namespace_tables,
@@ -24,6 +25,7 @@ __all__ = [
     "create_namespace",
     "create_table",
     "create_table_as",
+    "csv_columns",
     "drop_tables",
     "fresh_location",
     "namespace_tables",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources import schemas
+from strata.sources.csv_types import column_types
 
 # ISO timestamps with microseconds, as written and read by the CSV helpers.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -58,19 +59,31 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         return spark.createDataFrame([], schema)
 
 
+def _breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some field of a comma-separated file goes on in the next line: the line then has an odd number of quotes."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", header: bool = True, multi_line: bool = False
 ) -> DataFrame:
-    """Query comma-separated files in place, under a declared schema or else one found by reading them once before.
+    """Query comma-separated files in place, under a declared schema or else with types found by ``csv_columns``.
 
-    Empty unquoted fields are NULL and quoted ones are empty text. Outer spaces inside fields are kept, and
-    timestamps are ISO text with microseconds. ``mode=FAILFAST`` turns a malformed row into an error instead
-    of a silent NULL. ``multi_line`` is needed if fields hold line breaks; each file is then read by one task.
+    Empty unquoted fields are NULL and quoted ones are empty text. Outer spaces inside fields are kept, a quote inside a quoted
+    field is doubled, and under a declared schema timestamps are ISO text with microseconds. ``mode=FAILFAST`` turns a malformed row
+    into an error instead of a silent NULL. ``multi_line`` is needed if fields hold line breaks; each file is then read by one task.
+    Without a schema, the files are checked for such fields.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
+    if schema is None:
+        rows = _csv_texts(spark, path, sep, header)
+        return rows.select([F.col(f"`{c.column_name}`").try_cast(c.data_type).alias(c.column_name) for c in column_types(rows)])
+    reader = spark.read.schema(schema)
     rows = (
         reader.option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_TEXT)
@@ -85,6 +98,22 @@ def read_csv(
     return rows.withColumns({c: F.when(F.col(f"`{c}`") == _EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")) for c in texts})
 
 
+def _csv_texts(spark: SparkSession, path: str, sep: str, header: bool) -> DataFrame:
+    """Comma-separated files with every column as text; names come from the header."""
+    multi_line = _breaks_lines(spark, path)
+    names = spark.read.option("header", header).option("sep", sep).option("escape", '"').option("multiLine", multi_line).csv(path).columns
+    return read_csv(spark, path, T.StructType([T.StructField(name, T.StringType()) for name in names]), sep, header, multi_line)
+
+
+def csv_columns(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Position, name, type, rows and missing values of each column of comma-separated files, found by reading them.
+
+    These are the types under which ``read_csv`` opens the files without a schema.
+    """
+    found = column_types(_csv_texts(spark, path, sep, header))
+    return spark.createDataFrame(found, "position INT, column_name STRING, data_type STRING, rows BIGINT, missing BIGINT")
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write comma-separated files with a header that ``read_csv`` reads back unchanged.
 
@@ -94,6 +123,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
         df.write.mode(mode)
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
