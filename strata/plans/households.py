@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from strata.functions.chunks import DEFAULT_WIDTH, chunk_of, in_key_range
 from strata.functions.keyed_random import keyed_uniform
 from strata.functions.numeric import clamp, half_even_div, trunc_div
 from strata.functions.text import SQL_WHITESPACE, is_missing, normalize_address, part, strip_ws
-from strata.operators import versions
+from strata.operators.buckets import BucketStore
 from strata.operators.latest import latest_per_key
 from strata.operators.profile import density, preview, profile, write_report
 from strata.operators.sequence import previous_value
@@ -185,57 +185,48 @@ def refresh_silver_and_gold(
 # Incremental gold refresh
 # ---------------------------------------------------------------------------------------
 
-_LEDGER = "ledger"
-_LEDGER_COLUMNS = "kind STRING, source_file STRING, run INT"
+_FILES = "kind STRING, source_file STRING"
+
+
+def _gold_store(spark: SparkSession, state: str) -> BucketStore:
+    return BucketStore(spark, state, "household_id")
 
 
 def refresh_gold_incremental(persons_landing: DataFrame, addresses_landing: DataFrame, state: str) -> DataFrame:
     """One run of the incremental gold refresh; returns the current gold table.
 
-    Landing files are identified by ``source_file``. Files not in the ledger are new; the
-    households they mention are recomputed from all landed rows of those households and
-    their gold rows replace the earlier ones (a household that no longer has persons drops
-    out). The run writes ``gold/run=N`` and ``touched/run=N`` and records the files in the
-    ledger last, so a run interrupted before that point is simply redone by the next one.
+    Rows come from landing files, named by ``source_file``; those of files that an earlier run took are skipped, so callers may
+    pass everything that has landed or only what is new. New rows are added to the run's own copy of the landed rows, which is
+    split by household like the gold table. Gold is recomputed for the buckets that hold households of the new
+    files, and no other bucket is read or written.
     """
     spark = persons_landing.sparkSession
-    ledger = read_if_present(spark, f"{state}/{_LEDGER}", _LEDGER_COLUMNS)
-    new_p = persons_landing.join(ledger.where(F.col("kind") == "person"), on="source_file", how="left_anti")
-    new_a = addresses_landing.join(ledger.where(F.col("kind") == "address"), on="source_file", how="left_anti")
-    touched = new_p.select("household_id").unionByName(new_a.select("household_id")).where(
-        F.col("household_id").isNotNull()
-    ).distinct()
-    runs = read_if_present(spark, f"{state}/touched", "household_id BIGINT, run INT")
-    last = runs.agg(F.max("run")).first()[0]
-    run = 1 if last is None else int(last) + 1
-    # The touched ids are stored first (and counted while written); the recomputation then reads
-    # that stored list, so it does not depend on re-evaluating the new-file detection.
-    seen = Observation(f"touched_{run}")
-    touched.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{state}/touched/run={run}")
-    if seen.get["n"] > 0:
-        stored = spark.read.schema("household_id BIGINT").parquet(f"{state}/touched/run={run}")
-        persons = persons_landing.join(stored, on="household_id", how="left_semi")
-        addresses = with_full_address(addresses_landing.join(stored, on="household_id", how="left_semi"))
-        household_income(persons, addresses).write.mode("overwrite").parquet(f"{state}/gold/run={run}")
-    files = new_p.select(F.lit("person").alias("kind"), "source_file").unionByName(
-        new_a.select(F.lit("address").alias("kind"), "source_file")
-    ).distinct().withColumn("run", F.lit(run))
-    files.write.mode("append").parquet(f"{state}/{_LEDGER}")
+    store = _gold_store(spark, state)
+    done = read_if_present(spark, f"{state}/files", f"{_FILES}, run INT")
+    done = done.join(store.log().select("run").distinct(), "run", "left_semi")
+    landed = {"person": (persons_landing, schemas.PERSON_LANDING), "address": (addresses_landing, schemas.ADDRESS_LANDING)}
+    new = {
+        kind: rows.join(done.where(F.col("kind") == kind), "source_file", "left_anti").select(*schema.fieldNames())
+        for kind, (rows, schema) in landed.items()
+    }
+    touched = store.touched_by(new["person"].select("household_id").unionByName(new["address"].select("household_id")))
+    if not touched:
+        return current_gold(spark, state)
+    run = store.next_run()
+    tables = {
+        kind: store.write(run, kind, store.read(kind, schema, touched).unionByName(new[kind].where("household_id IS NOT NULL")))
+        for kind, (_, schema) in landed.items()
+    }
+    tables["gold"] = store.write(run, "gold", household_income(tables["person"], with_full_address(tables["address"])))
+    files = [rows.select(F.lit(kind).alias("kind"), "source_file").distinct() for kind, rows in new.items()]
+    files[0].unionByName(files[1]).write.mode("overwrite").parquet(f"{state}/files/run={run}")
+    store.commit(run, tables, touched)
     return current_gold(spark, state)
 
 
 def current_gold(spark: SparkSession, state: str) -> DataFrame:
-    """Gold rows from the latest finished run that touched each household.
-
-    A run counts once the ledger names it, so one that stopped halfway changes nothing for readers.
-    """
-    finished = read_if_present(spark, f"{state}/{_LEDGER}", _LEDGER_COLUMNS).select("run").distinct()
-    touched = read_if_present(spark, f"{state}/touched", "household_id BIGINT, run INT").join(finished, "run", "left_semi")
-    latest = touched.groupBy("household_id").agg(F.max("run").alias("run"))
-    gold = read_if_present(
-        spark, f"{state}/gold", "household_id BIGINT, mean_yob FLOAT, household_income BIGINT, full_adress STRING, run INT"
-    )
-    return gold.join(latest, on=["household_id", "run"], how="inner").select(*schemas.HOUSEHOLD_GOLD.fieldNames())
+    """Gold rows after the latest finished run."""
+    return _gold_store(spark, state).read("gold", schemas.HOUSEHOLD_GOLD)
 
 
 # ---------------------------------------------------------------------------------------
@@ -341,18 +332,18 @@ def merge_address_deliveries(deliveries: DataFrame, table_path: str) -> DataFram
 
     The winner per household is the maximum of (loaded_at, full_adress), an order-free and
     idempotent reduction, so merging a delivery again or in another order leaves the same
-    state. Each merge writes a new version next to the previous ones.
+    state. The table is split by household, and a merge reads and replaces only the buckets with
+    households of the deliveries.
     """
     spark = deliveries.sparkSession
+    store = BucketStore(spark, table_path, "household_id")
     incoming = current_addresses(deliveries)
-    last = versions.last_version_or_none(spark, table_path)
-    if last is None:
-        merged, version = incoming, 1
-    else:
-        merged = current_addresses(versions.read_version(spark, table_path, last).unionByName(incoming))
-        version = last + 1
-    versions.write_version(merged, table_path, version, "merge")
-    return versions.read_version(spark, table_path, version)
+    touched = store.touched_by(deliveries)
+    if touched:
+        run = store.next_run()
+        merged = current_addresses(store.read("addresses", incoming.schema, touched).unionByName(incoming))
+        store.commit(run, {"addresses": store.write(run, "addresses", merged)}, touched)
+    return store.read("addresses", incoming.schema)
 
 
 def household_moves(addresses: DataFrame) -> DataFrame:

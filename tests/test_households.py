@@ -174,9 +174,7 @@ def test_address_upsert_is_order_free_and_idempotent(spark):
     again = h.merge_address_deliveries(addresses.where(F.col("source_file") == files[0]), forward)
     expected = h.current_addresses(addresses).collect()
     assert_same_rows(again, expected)
-    from strata.operators.versions import read_version
-
-    assert_same_rows(read_version(spark, backward), expected)
+    assert_same_rows(h.merge_address_deliveries(addresses.limit(0), backward), expected)
 
 
 def test_bronze_load_replaces_unless_appending(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from strata.operators import versions
+from strata.operators import buckets
 from strata.plans import catalog, holdings, households
 from strata.sources import schemas
 from strata.sources.tables import fresh_location
@@ -57,7 +57,7 @@ def test_failed_read_does_not_restart_the_address_table(spark, monkeypatch):
         raise AnalysisException("the store is away")
 
     with monkeypatch.context() as patch, pytest.raises(AnalysisException):
-        patch.setattr(versions, "read_version", broken)
+        patch.setattr(buckets.BucketStore, "read", broken)
         households.merge_address_deliveries(_addresses(spark, [(2, "Vollen 2", 1)]), path)
     both = households.merge_address_deliveries(_addresses(spark, [(2, "Vollen 2", 1)]), path)
     assert {r.household_id for r in both.collect()} == {1, 2}
@@ -67,14 +67,43 @@ def test_interrupted_gold_run_changes_nothing_for_readers(spark):
     state = fresh_location(spark, "gold")
     persons, addresses = _persons(spark, [(1, 1, 10, 0), (2, 2, 20, 0)]), _addresses(spark, [(1, "Vollen 1", 0)])
     before = households.refresh_gold_incremental(persons, addresses, state).collect()
-    # A second run that stopped after listing the households it was going to touch.
-    spark.createDataFrame([(1,)], "household_id BIGINT").write.parquet(f"{state}/touched/run=2")
+    # A second run that stopped after it had stored what it was going to replace.
+    store = buckets.BucketStore(spark, state, "household_id")
+    store.write(2, "gold", spark.createDataFrame(before, schemas.HOUSEHOLD_GOLD).where("household_id = 99"))
     assert_same_rows(households.current_gold(spark, state), before)
     more = persons.union(_persons(spark, [(3, 1, 5, 1)]))
     income = {r.household_id: r.household_income for r in households.refresh_gold_incremental(more, addresses, state).collect()}
     assert income == {1: 15, 2: 20}
 
 
+def test_a_small_delivery_leaves_other_buckets_alone(spark):
+    """A delivery for one household replaces that household's bucket and opens no other."""
+    area = fresh_location(spark, "small")
+    persons, addresses = [(i, i, 10, 0) for i in range(200)], [(i, f"Vollen {i}", 0) for i in range(200)]
+    gold = households.refresh_gold_incremental(_persons(spark, persons), _addresses(spark, addresses), f"{area}/gold")
+    table = households.merge_address_deliveries(_addresses(spark, addresses), f"{area}/addresses")
+    opened = []
+    plain = buckets.BucketStore.read
+
+    def watched(self, name, schema, chosen=None):
+        rows = plain(self, name, schema, chosen)
+        if chosen is not None:
+            opened.extend(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(buckets.BucketStore, "read", watched)
+        new_gold = households.refresh_gold_incremental(_persons(spark, [(900, 7, 5, 1)]), _addresses(spark, []), f"{area}/gold")
+        new_table = households.merge_address_deliveries(_addresses(spark, [(7, "Vika 1", 1)]), f"{area}/addresses")
+    assert len({f.split("/bucket=")[1].split("/")[0] for f in opened}) == 1
+    for before, after in ((gold, new_gold), (table, new_table)):
+        kept, replaced = set(before.inputFiles()) & set(after.inputFiles()), set(before.inputFiles()) - set(after.inputFiles())
+        assert len(kept) > 20 and len({f.rsplit("/", 1)[0] for f in replaced}) == 1
+        assert after.count() == 200
+    assert new_gold.where("household_id = 7").first().household_income == 15
+    assert new_table.where("household_id = 7").first().street_address == "Vika 1"
+
+
 def test_withdrawn_chunk_leaves_silver_and_gold(spark):
     warehouse = fresh_location(spark, "refresh")
     persons, addresses = _persons(spark, [(1, 1, 10, 0), (2, 900_000, 20, 0)]), _addresses(spark, [(1, "Vollen 1", 0), (900_000, "Vollen 2", 0)])
