@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored
+from strata.operators.joins import hot_key_join
 from strata.sources.tables import table_path
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 CONTEXT = 4  # characters before the predicted one
 SMOOTHING = 2.0  # weight of the next shorter context, in occurrences
 CALIBRATE_ON = 4  # one in so many rule-judged URLs sets the threshold instead of teaching the models
+BROADCAST_RUNS = 500_000  # scores of character runs, some 50 MB
 START = "\u0002"  # stands for what is before the first character
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -108,16 +110,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     address = stored(address.withColumn("address", F.xxhash64("read")), "addresses")
     runs = _runs(address.select("address", "pages", "good", "teaches", "read"), CONTEXT)
     count = lambda kind: F.coalesce(F.sum(F.when(F.col("teaches") & kind, F.col("pages"))), F.lit(0))
-    ratios = run_scores(runs.groupBy("run").agg(count(F.col("good")).alias("good"), count(~F.col("good")).alias("bad")))
-    scores = runs.select("address", "run").join(ratios, "run").groupBy("address").agg(F.avg("ratio").alias("score"))
-    scored = stored(address.join(scores, "address", "left").select("read", "pages", "good", "teaches", "score"), "scores")
-    threshold = best_threshold(scored.where(F.col("good").isNotNull() & ~F.col("teaches") & F.col("score").isNotNull()))
-    judged = scored.crossJoin(F.broadcast(threshold)).select("read", "score", "threshold")
+    ratios = stored(run_scores(runs.groupBy("run").agg(count(F.col("good")).alias("good"), count(~F.col("good")).alias("bad"))), "run-scores")
+    read = runs.select("address", "run")
+    # Some runs are in most URLs. Few different runs are broadcast; of many, only the frequent ones.
+    rated = read.join(F.broadcast(ratios), "run") if ratios.count() <= BROADCAST_RUNS else hot_key_join(read, ratios, "run")
+    scores = rated.groupBy("address").agg(F.avg("ratio").alias("score"))
+    scored = stored(address.join(scores, "address", "left").select("host", "path", "read", "pages", "good", "teaches", "score"), "scores")
+    threshold = best_threshold(scored.where(F.col("good").isNotNull() & ~F.col("teaches") & F.col("score").isNotNull())).scalar()
     verdict = (
         F.when(F.coalesce(good, F.lit(False)), "allow").when(F.col("rule").isNotNull(), "block")
-        .when(F.col("score") < F.col("threshold"), "block").otherwise("allow")
+        .when(F.col("score") < threshold, "block").otherwise("allow")
     )
-    return urls.join(judged, "read").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    # Host and path tell URLs apart that read the same with and without a scheme.
+    return urls.join(scored.select("host", "path", "read", "score"), ["host", "path", "read"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def best_threshold(scored: DataFrame) -> DataFrame:

@@ -79,6 +79,15 @@ def test_url_models_read_queries_and_urls_without_scheme(spark):
     assert found == {120: "allow", 121: "block", 122: "block"}
 
 
+@pytest.mark.parametrize("few", [url_filter.BROADCAST_RUNS, 0])
+def test_each_page_is_judged_once(spark, monkeypatch, few):
+    monkeypatch.setattr(url_filter, "BROADCAST_RUNS", few)
+    urls = ["http://a.test/x", "a.test/x", "http://a.test/x", "https://A.test/x", None, "", "://", "http://b.net/", "http://c.example.org/fr/1"]
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate(urls)] + [(0, urls[0]), (None, urls[1])], "page_id long, url string")
+    found = [row.page_id for row in url_filter.judge_urls(pages).collect()]
+    assert sorted(found, key=str) == sorted([*range(len(urls)), 0, None], key=str)
+
+
 def test_run_scores_match_the_recursion(spark):
     runs = {"abc": (3, 1), "xbc": (0, 2), "abd": (1, 0), "zzz": (0, 0)}
     rows = spark.createDataFrame([(r, *n) for r, n in runs.items()], "run string, good long, bad long")
