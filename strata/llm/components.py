@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.llm.common import discard, stored
 
 
 def _lead_to_smallest(links: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         large = _lead_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         small = _lead_to_smallest(large)
-        links = stored(
+        last, links = links, stored(
             small.select("a", "low").union(small.select("b", "low")).where("a != low").distinct().toDF("a", "b"), "links"
         )
+        discard(last)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
         if now == before:
             break

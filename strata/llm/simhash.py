@@ -12,6 +12,7 @@ fingerprints within half a radius of a variant are at most as many as the ball h
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -66,34 +67,38 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _flips(low: int, high: int, most: int) -> Column:
-    """Array of the numbers that have at most ``most`` bits set, all of them from ``low`` up to ``high``."""
-    return F.lit([_signed(sum(1 << b for b in bits)) for k in range(most + 1) for bits in combinations(range(low, high), k)])
+def _flips(places: Iterable[int], most: int) -> Column:
+    """Array of the numbers that have at most ``most`` bits set, all of them at ``places``."""
+    places = list(places)
+    return F.lit([_signed(sum(1 << b for b in bits)) for k in range(most + 1) for bits in combinations(places, k)])
 
 
-def _half_radius_flips(value: Column, low: int, high: int, radius: int) -> Column:
+def _half_radius_flips(value: Column, places: Iterable[int], radius: int) -> Column:
     """The flips that ``value`` goes half-way with: one bit further if the radius and the value's parity are odd."""
-    near = _flips(low, high, radius // 2)
+    near = _flips(places, radius // 2)
     if radius % 2 == 0:
         return near
-    return F.when(F.bit_count(value) % 2 == 0, near).otherwise(_flips(low, high, radius // 2 + 1))
+    return F.when(F.bit_count(value) % 2 == 0, near).otherwise(_flips(places, radius // 2 + 1))
 
 
-def _with_neighbours(prints: DataFrame, radius: int) -> DataFrame:
+# Two ways to cut a fingerprint in halves that have little to do with each other.
+SPLITS = ((range(BITS // 2), range(BITS // 2, BITS)), (range(0, BITS, 2), range(1, BITS, 2)))
+
+
+def _with_neighbours(prints: DataFrame, radius: int, halves: tuple[Iterable[int], Iterable[int]]) -> DataFrame:
     """Fingerprints that may have another one within ``radius``: a cheap sieve that loses none.
 
-    Two fingerprints within the radius are within half of it in their upper or their lower 32 bits, so the half-way
-    variants of each half are enough to tell which ones meet anything at all.
+    Two fingerprints within the radius are within half of it in one of their ``halves``, so the half-way variants of each half are
+    enough to tell which ones meet anything at all.
     """
-    half = BITS // 2
     keys = []
-    for low in (0, half):
-        part = F.col("print").bitwiseAND(F.lit(_signed(((1 << half) - 1) << low)))
-        flips = _half_radius_flips(part, low, low + half, radius // 2)
-        keys.append(prints.select("print", F.lit(low).alias("low"), part.alias("part"), F.explode(flips).alias("flip")))
-    met = keys[0].union(keys[1]).select("print", "low", F.col("part").bitwiseXOR(F.col("flip")).alias("variant"))
-    shared = met.groupBy("low", "variant").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return met.join(shared, ["low", "variant"], "left_semi").select("print").distinct()
+    for half, places in enumerate(halves):
+        part = F.col("print").bitwiseAND(F.lit(_signed(sum(1 << b for b in places))))
+        flips = _half_radius_flips(part, places, radius // 2)
+        keys.append(prints.select("print", F.lit(half).alias("half"), part.alias("part"), F.explode(flips).alias("flip")))
+    met = keys[0].union(keys[1]).select("print", "half", F.col("part").bitwiseXOR(F.col("flip")).alias("variant"))
+    shared = met.groupBy("half", "variant").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return met.join(shared, ["half", "variant"], "left_semi").select("print").distinct()
 
 
 def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -103,9 +108,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     listed links, and each listed link is within the radius.
     """
     value = F.col("print")
+    # The more fingerprints there are, the more pass one sieve by chance. A second one leaves few of those.
+    close = prints
+    for halves in SPLITS:
+        close = stored(_with_neighbours(close, radius, halves), "close-fingerprints")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (
-        _with_neighbours(prints, radius)
-        .select("print", F.explode(_half_radius_flips(value, 0, BITS, radius)).alias("flip"))
+        close.repartition(tasks)  # each row becomes up to thousands
+        .select("print", F.explode(_half_radius_flips(value, range(BITS), radius)).alias("flip"))
         .select("print", value.bitwiseXOR(F.col("flip")).alias("variant"), F.bit_count("flip").alias("bits"))
     )
     centre = F.min(F.struct("bits", "print")).over(Window.partitionBy("variant"))
