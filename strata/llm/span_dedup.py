@@ -32,7 +32,7 @@ GRAM = 48
 BEFORE = LENGTH - GRAM  # how far a string can begin before its anchor
 PIECE = 1 << 17  # bytes of text looked at together
 SHALLOW = 64  # bytes sorted word by word before tries take over
-SIEVE_BITS = 28
+LEAST_SIEVE_BITS, MOST_SIEVE_BITS = 22, 30  # a sieve takes 128 MB at most
 BUCKET_CONTEXTS = 30_000  # contexts that one task sorts at a time, about
 CROWDED = 20_000  # an anchor with more different contexts than this is settled by counting
 REMEMBERED = 1 << 19  # contexts that a task remembers, so as not to write their bytes again
@@ -201,18 +201,19 @@ def repeated_around(bodies: list[bytes], left: np.ndarray, times: np.ndarray) ->
 # ---------------------------------------------------------------------------------------
 
 
-def _sieve(grams: DataFrame) -> np.ndarray:
-    """Bitmap of fixed size that has the bits of all values of ``gram`` set."""
-    place = F.col("gram").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
-    words = grams.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, CAST(gram & 63 AS INT))").alias("bit"))
+def _sieve(values: DataFrame) -> np.ndarray:
+    """Bitmap that has the bits of all hashes in the only column of ``values`` set: 16 bits or more for each, up to a fixed size."""
+    size = min(max((16 * values.count()).bit_length(), LEAST_SIEVE_BITS), MOST_SIEVE_BITS)
+    places = values.select(F.col(values.columns[0]).bitwiseAND(F.lit((1 << size) - 1)).alias("place"))
+    words = places.select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, CAST(place & 63 AS INT))").alias("bit"))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    bitmap = np.zeros(1 << (size - 6), np.int64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def _in_sieve(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    places = grams & np.uint64((1 << SIEVE_BITS) - 1)
+def _in_sieve(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = hashes & np.uint64(64 * len(bitmap) - 1)
     return (bitmap[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -235,7 +236,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed")
     )
     counted = stored(counted.where("n > 1").select("gram", "mixed"), "repeated-anchors")
-    sieves = spark.sparkContext.broadcast((_sieve(counted), _sieve(counted.where("mixed"))))
+    sieves = spark.sparkContext.broadcast((_sieve(counted.select("gram")), _sieve(counted.where("mixed").select("gram"))))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written: set[int] = set()
@@ -336,21 +337,30 @@ def drop_repeated_spans(docs: DataFrame, result: str) -> DataFrame:
     nothing and aren't searched; rows that share an id are taken for copies of one document. A column already called
     ``result`` is replaced, all others stay.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    spans = spans.toDF("of_document", "spans_to_cut")
+    own = F.col("doc_id").cast("long")
+    spans = stored(repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(spans.select(F.xxhash64("doc_id"))))
+
+    @F.arrow_udf("boolean")
+    def may_have_spans(ids: pa.Array) -> pa.Array:
+        return pa.array(_in_sieve(sieve.value, ids.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def without(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text, own in zip(texts, found):
+        for text, cuts in zip(texts, found):
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-            rows.append((len(data), *cut(data, [(s["start"], s["stop"]) for s in own.as_py() or []])))
+            rows.append((len(data), *cut(data, [(s["start"], s["stop"]) for s in cuts.as_py() or []])))
         sizes, kept, removed, runs = zip(*rows) if rows else ([], [], [], [])
         columns = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs))]
         return pa.StructArray.from_arrays(columns, ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.join(spans, docs["doc_id"].cast("long") == spans["of_document"], "left")
-    return joined.withColumn(result, without(docs["text"], spans["spans_to_cut"])).drop(spans["of_document"], spans["spans_to_cut"])
+    # Documents without spans don't take part in the join, so their texts aren't shuffled.
+    columns = [F.col(f"`{name}`") for name in docs.columns if name != result]
+    rows = docs.select(own.alias("doc_id"), F.struct(*columns).alias("row"), F.col("text"), may_have_spans(F.xxhash64(own)).alias("cut"))
+    joined = rows.where("cut").join(spans, "doc_id", "left").select("row", "text", "spans")
+    alone = rows.where("NOT cut").select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return joined.unionByName(alone).select("row.*", without(F.col("text"), F.col("spans")).alias(result))
 
 
 def span_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
