@@ -29,24 +29,22 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AHEAD = 2  # characters behind a piece that can matter to where it ends
 LONG_TEXT = 1 << 20  # characters split at a time
-REMEMBERED = 1 << 17  # pieces, and pairs of tokens, that a task remembers
-SHORT_PIECE = 64  # bytes; longer pieces aren't remembered
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 1 << 19, 1 << 19  # some 130 MB in all
+SHORT_PIECE = 64  # characters; longer pieces aren't remembered
 
 _split = regex.compile(PATTERN)
 _word_end = regex.compile(r"\S(?=\s)")  # no piece reaches from here into the white space
 
 
 class _Remembered(dict):
-    """What ``find`` returns for each key, for about the last ``REMEMBERED`` keys."""
+    """What ``find`` returns for each key. The first ``most`` keys are kept; as common ones come early, few searches are repeated."""
 
-    def __init__(self, find):
-        self.find = find
+    def __init__(self, find, most: int):
+        self.find, self.most = find, most
 
     def __missing__(self, key):
         value = self.find(key)
-        if len(key) <= SHORT_PIECE:
-            if len(self) >= REMEMBERED:
-                self.clear()
+        if len(self) < self.most:
             self[key] = value
         return value
 
@@ -62,12 +60,15 @@ class Encoder:
         for name, token in ranks.items():
             self.endings.add_word(name.decode("latin-1"), (len(name), token))
         self.endings.make_automaton()
-        self.neighbours = _Remembered(self._are_neighbours)
-        self.pieces = _Remembered(self._packed)
+        self.neighbours = _Remembered(self._are_neighbours, REMEMBERED_PAIRS)  # by first token * size + second token
+        self.size = max(self.names) + 1
+        self.pieces = _Remembered(self._packed, REMEMBERED_PIECES)
 
-    def _are_neighbours(self, pair: tuple[int, int]) -> bool:
+    def _are_neighbours(self, pair: int) -> bool:
         """Whether merging the bytes of two tokens ends with these two tokens."""
-        before, after = self.names[pair[0]], self.names[pair[1]]
+        before, after = self.names[pair // self.size], self.names[pair % self.size]
+        if before + after in self.ranks:
+            return False
         parts = [bytes([byte]) for byte in before + after]
         while True:
             merged = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
@@ -83,12 +84,12 @@ class Encoder:
         done = len(last)
         last += [-1] * (len(piece) - done)
         first = max(done - self.longest, 0)
-        neighbours = self.neighbours
+        neighbours, tokens = self.neighbours, self.size
         for end, (size, token) in self.endings.iter(piece[first:].decode("latin-1")):
             end += first
             if last[end] < 0:
                 start = end - size
-                if start < 0 or (last[start] >= 0 and neighbours[last[start], token]):
+                if start < 0 or (last[start] >= 0 and neighbours[last[start] * tokens + token]):
                     last[end] = token
         return last
 
@@ -109,7 +110,11 @@ class Encoder:
         while at < len(text):
             space = _word_end.search(text, at + LONG_TEXT) if len(text) > at + LONG_TEXT else None
             end = space.end() if space else len(text)
-            found.append(b"".join(map(self.pieces.__getitem__, _split.findall(text, at, end))))
+            pieces = _split.findall(text, at, end)
+            if len(pieces) * SHORT_PIECE < end - at or max(map(len, pieces)) > SHORT_PIECE:
+                found += [self.pieces[piece] if len(piece) <= SHORT_PIECE else self._packed(piece) for piece in pieces]
+            else:
+                found.append(b"".join(map(self.pieces.__getitem__, pieces)))
             at = end
         return b"".join(found)
 
@@ -204,6 +209,17 @@ class Vocabulary:
 
         return F.arrow_udf(of, "binary")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct (ids, decoded) of what ``encode`` returns and ``decode`` makes of it, by one Python worker instead of two."""
+        listing = self.listing
+
+        def of(texts: pa.Array) -> pa.Array:
+            encoder = _encoder(listing.value)
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())], ["ids", "decoded"])
+
+        return F.arrow_udf(of, "ids binary, decoded binary").asNondeterministic()(text)
+
 
 def byte_pairs_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with SHA-256 digests of its token ids and of the bytes decoded from them.
@@ -211,10 +227,10 @@ def byte_pairs_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the vocabulary file; the environment variable TOKENIZER_DIR names it by default.
     """
     vocabulary = Vocabulary(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = documents(spark, tables_dir, "doc_id", "text").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
+    encoded = documents(spark, tables_dir, "doc_id", "text").select("doc_id", vocabulary.round_trip(F.col("text")).alias("found"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

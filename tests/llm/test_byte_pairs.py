@@ -8,6 +8,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from strata.llm import byte_pairs
 
@@ -90,6 +91,15 @@ def test_digests_of_a_table(spark, library, tmp_path):
     assert found == sorted(wanted, key=str)
 
 
+def test_columns_of_ids_and_bytes(spark, listing, library, tmp_path):
+    (tmp_path / "ranks").write_bytes(listing)
+    vocabulary = byte_pairs.Vocabulary(spark, str(tmp_path / "ranks"))
+    texts = spark.createDataFrame([(text,) for text in ODD], "text string")
+    encoded = texts.select("text", vocabulary.encode(F.col("text")).alias("ids"))
+    for row in encoded.select("text", "ids", vocabulary.decode(F.col("ids")).alias("bytes")).collect():
+        assert ids_of(row.ids) == library.encode_ordinary(row.text or "") and row.bytes.decode() == (row.text or "")
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert byte_pairs.byte_pairs_job(spark, str(tmp_path)).count() == 0
