@@ -414,3 +414,25 @@ def test_pipeline_on_a_small_corpus(spark, labelled, tmp_path):
     ids = {row.doc_id for row in kept.collect()}
     assert 1000 in ids and not ids & {1001, 1002}
     assert len([i for i in range(0, 360, 3) if i in ids]) > 110 and not [i for i in range(1, 360, 3) if i in ids]
+
+
+def test_stages_with_missing_and_repeated_ids(spark, tmp_path):
+    item, text = prose(70, 40), prose(71, 90)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(5, text), (5, text), (None, text), (3, text), (None, prose(72, 90)), (None, prose(73, 50) + " " + item), (8, prose(74, 90))]
+    docs = spark.createDataFrame([(i, t, 1, 1.0) for i, t in rows], "doc_id long, text string, copies int, rate double")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.where("doc_id IS NOT NULL").collect()) == [(3, text), (8, rows[6][1])]
+    assert kept.where("doc_id IS NULL").count() == 2
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert clean.count() == 6 and clean.where(F.col("text").contains(item)).count() == 0
+
+
+def test_stages_without_documents_and_with_clashing_names(spark, labelled, tmp_path):
+    spark.createDataFrame([(1, prose(70, 40))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    labelled[1].write.parquet(str(tmp_path / "labels.parquet"))
+    docs = docs_of(spark, [prose(75, 60)]).withColumns({"rate": F.lit("x"), "copies": F.lit("y"), "keys_to_drop": F.lit(1)})
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+        assert set(stage(spark, docs, str(tmp_path)).columns) == set(docs.columns)
