@@ -23,6 +23,7 @@ from strata.llm.simhash import near_duplicates
 from strata.sources.tables import table_path
 
 _RESULT = "__stage_result"
+_ROW = "__row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,22 +38,40 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, as ids may be missing or repeated."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near duplicates: that with the smallest id, or the first row if ids are missing or equal.
+
+    Repeated rows and rows without an id count as documents of their own.
+    """
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col(_ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(_ROW), "component_id")
+    groups = groups.join(rows.select(_ROW, "doc_id"), _ROW)
+    smallest = F.min_by(_ROW, F.struct(F.col("doc_id").isNull(), "doc_id", _ROW)).alias("kept")
+    kept = groups.groupBy("component_id").agg(smallest).select(F.col("kept").alias(_ROW))
+    repeats = groups.select(_ROW).join(kept, _ROW, "left_anti")
+    return rows.join(repeats, _ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = benchmark_matches(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a benchmark item, whether they have an id or not."""
+    rows = _numbered(docs)
+    leaks = benchmark_matches(rows.select(F.col(_ROW).alias("doc_id"), "text"), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return rows.join(leaks.select(F.col("doc_id").alias(_ROW)).distinct(), _ROW, "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Gives each document its rate and number of copies in the mixture, and drops those that aren't used."""
+    """Gives each document its rate and number of copies in the mixture, and drops those that aren't used.
+
+    Columns of these names that the documents already have are replaced.
+    """
     mixed = mix(docs, spark.read.parquet(table_path(tables_dir, "labels")), _RESULT)
-    return mixed.select(*docs.columns, F.col(_RESULT)["rate"].alias("rate"), F.col(_RESULT)["copies"].alias("copies")).where("copies > 0")
+    others = [name for name in docs.columns if name not in ("rate", "copies")]
+    return mixed.select(*others, F.col(_RESULT)["rate"].alias("rate"), F.col(_RESULT)["copies"].alias("copies")).where("copies > 0")
 
 
 STAGES = [
