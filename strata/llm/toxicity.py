@@ -1,8 +1,11 @@
-"""Toxicity by compression distance: which dictionary makes a passage shorter?
+"""Toxicity by compression distance: which dictionary makes a word shorter?
 
-One zstandard dictionary is trained on ordinary text, another on toxic text. A window of a few words that toxic wording
-runs through takes fewer bytes if the toxic dictionary is at hand as well. The largest savings of a document's windows
-and their mean, calibrated on labelled documents that the dictionaries haven't seen, give its probability.
+One zstandard dictionary is trained on ordinary text, another on toxic text. A window that toxic wording fills takes fewer
+bytes if the toxic dictionary is at hand as well. How many of a document's windows save how much, calibrated on labelled
+documents that the dictionaries haven't seen, gives its probability.
+
+A window is one word: next to other words, a single insult hardly changes the compressed length. Windows are compressed as
+UTF-16, whose two bytes a letter let savings of a letter or two show in whole bytes.
 
 Labels mark whole documents, most of which is ordinary text even in toxic ones. So toxic text is what toxic documents
 repeat and others don't: their words that begin in a way that is ``LIFT`` times as common among toxic documents.
@@ -11,6 +14,8 @@ repeat and others don't: their words that begin in a way that is ``LIFT`` times
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -22,10 +27,11 @@ from pyspark.sql import functions as F
 from strata.llm.common import documents, held_out, labelled_texts
 from strata.sources.tables import table_path
 
-WINDOW_WORDS = 8
-LEVEL = 9
+WINDOW_BYTES = 64  # longer words make several windows
+SAVINGS = range(1, 13)  # bytes; windows that save at least so many are counted
 ORDINARY_BYTES = 16 << 10
-TOXIC_BYTES = 1 << 10
+TOXIC_BYTES = 4 << 10
+REMEMBERED = 1 << 18  # windows whose savings a task remembers; this saves time only
 LEARN_FROM = 12_000  # most labelled documents that are learned from
 LEARN_CHARS = 50_000  # labelled texts longer than this aren't learned from, so that the sample fits the driver
 LIFT = 5
@@ -39,9 +45,12 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def windows(text: str | None) -> list[bytes]:
-    """The whole text in pieces of ``WINDOW_WORDS`` words, in lower case."""
-    words = _words(text)
-    return [b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b" " for i in range(0, len(words), WINDOW_WORDS)]
+    """The whole text word by word, in lower case."""
+    return [b" " + word[i : i + WINDOW_BYTES] + b" " for word in _words(text) for i in range(0, len(word), WINDOW_BYTES)]
+
+
+def _wide(text: bytes) -> bytes:
+    return text.decode("utf-8", "replace").encode("utf-16-le")
 
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
@@ -81,33 +90,47 @@ class ToxicityModel:
         half = len(labelled) // 2
         toxic = [text for text, label in labelled[:half] if label]
         ordinary = [text for text, label in labelled[:half] if not label]
-        self.toxic = _dictionary(TOXIC_BYTES, toxic_passages(toxic, ordinary) * 3)
-        self.ordinary = _dictionary(ORDINARY_BYTES, [piece for text in ordinary for piece in windows(text)])
-        self.compressors = None
-        features = np.array([self.savings(text) for text, _ in labelled[half:]]).reshape(-1, 3)
+        self.toxic = _wide(_dictionary(TOXIC_BYTES, toxic_passages(toxic, ordinary) * 3))
+        self.ordinary = _wide(_dictionary(ORDINARY_BYTES, [piece for text in ordinary for piece in windows(text)]))
+        self.saved = None
+        features = np.array([self.features(text) for text, _ in labelled[half:]]).reshape(-1, len(SAVINGS) + 3)
         self.weights = _logistic(features, np.array([label for _, label in labelled[half:]], float))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"compressors": None}  # they are made anew in each task
-
-    def savings(self, text: str | None) -> tuple[float, float, float]:
-        """Bytes that the toxic dictionary saves: the most in a window, the three largest added up, and the mean."""
-        if self.compressors is None:
-            settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False)
-            # The ordinary part comes last in both, so that ordinary text takes the same bytes with either.
-            self.compressors = [
-                zstandard.ZstdCompressor(
-                    dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                    compression_params=settings,
-                ).compress
-                for content in (self.ordinary, self.toxic + self.ordinary)
-            ]
-        plain, with_toxic = self.compressors
-        saved = sorted(len(plain(piece)) - len(with_toxic(piece)) for piece in windows(text))
-        return (saved[-1], sum(saved[-3:]), sum(saved) / len(saved)) if saved else (0.0, 0.0, 0.0)
+        return self.__dict__ | {"saved": None}  # it is made anew in each task
+
+    def _savings(self) -> Callable[[bytes], int]:
+        """A function that tells how many bytes the toxic dictionary saves in a window."""
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTOPT, min_match=6, search_log=8, hash_log=18, chain_log=18, window_log=20,
+            write_content_size=False, write_dict_id=False,
+        )
+        # The ordinary part comes last in both, so that ordinary text takes the same bytes with either.
+        plain, with_toxic = (
+            zstandard.ZstdCompressor(
+                dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                compression_params=settings,
+            ).compress
+            for content in (self.ordinary, self.toxic + self.ordinary)
+        )
+
+        @lru_cache(REMEMBERED)
+        def saved(window: bytes) -> int:
+            wide = _wide(window)
+            return len(plain(wide)) - len(with_toxic(wide))
+
+        return saved
+
+    def features(self, text: str | None) -> list[float]:
+        """Logarithms of how many windows save each of ``SAVINGS`` and of how many there are; the mean and largest saving."""
+        if self.saved is None:
+            self.saved = self._savings()
+        saved = np.array([self.saved(window) for window in windows(text)] or [0])
+        counts = [np.count_nonzero(saved >= least) for least in SAVINGS]
+        return [*np.log1p([*counts, len(saved)]), saved.mean(), saved.max()]
 
     def probability(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, (*self.savings(text), 1.0)), -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, (*self.features(text), 1.0)), -30, 30))))
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
