@@ -15,6 +15,10 @@ a hot key in a single task. This operator splits time into buckets so the work i
    every row of the target bucket, so ``last(payload, ignorenulls)`` gives each left row the
    latest right row at or before it.
 
+**Busy buckets.** A bucket with very many rows of one key, such as one symbol's busiest day, would still be one window. Its
+time is cut at the quantiles of its own rows, so that each window gets a fixed share of them; rows of one key and time
+are looked up once.
+
 The right columns travel packed in one struct, so a matched row whose value is NULL stays
 NULL rather than reaching further back. Right rows with a NULL key or time never match; left
 rows with a NULL key or time get NULL right columns and never enter a window. Among right rows
@@ -42,6 +46,12 @@ _O = "__aj_order"
 _SRC = "__aj_source_bucket"
 _TGT = "__aj_target_bucket"
 
+# Rows of one key and bucket, on one side, from which on the bucket is cut; and into how many parts.
+BUSY_ROWS = 1_000_000
+BUSY_SLICES = 256
+# Most busy buckets whose cuts (about 2 KB each) are broadcast.
+BROADCAST_BUSY = 10_000
+
 
 def day_bucket(t: Column) -> Column:
     """Default time bucket for timestamps: the calendar day, as a DATE.
@@ -119,14 +129,74 @@ def asof_join(
     right_cols: Sequence[str] | Mapping[str, str],
     tie_break: Sequence[str] = (),
     bucket: Callable[[Column], Column] | None = day_bucket,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Backward, inclusive as-of left join of ``right`` onto ``left`` within equal ``by`` keys.
 
     ``right_cols`` lists the right columns to add (or maps output name -> right column).
     ``bucket`` maps a time to a coarser bucket used only to spread the work; the result does
-    not depend on it. ``bucket=None`` windows over the whole key instead.
+    not depend on it. ``bucket=None`` windows over the whole key instead. Buckets in which a key has over
+    ``busy_rows`` rows on one side are cut into ``BUSY_SLICES`` parts.
     """
-    return asof_join_prepared(left, prepare_right(right, by, right_time, right_cols, tie_break, bucket), left_time)
+    prepared = prepare_right(right, by, right_time, right_cols, tie_break, bucket)
+    if bucket is None:
+        return asof_join_prepared(left, prepared, left_time)
+    keys = [f"{_K}{i}" for i in range(len(by))]
+    asked = left.select(*[F.col(k).alias(kk) for k, kk in zip(by, keys)], F.col(left_time).alias(_T)).dropna()
+    asked = asked.withColumn(_B, bucket(F.col(_T)))
+    counted = prepared.rows.groupBy(*keys, _B).agg(F.count("*").alias("n")).checkpoint(eager=True)
+    busy = counted.unionByName(asked.groupBy(*keys, _B).agg(F.count("*").alias("n"))).where(F.col("n") > busy_rows)
+    busy = busy.select(*keys, _B).distinct().checkpoint(eager=True)
+    n_busy = busy.count()
+    if not n_busy:
+        return asof_join_prepared(left, prepared.with_buckets(counted.drop("n")), left_time)
+    return _asof_join_busy(left, prepared, left_time, asked.distinct(), busy, n_busy <= BROADCAST_BUSY)
+
+
+def _asof_join_busy(
+    left: DataFrame, prepared: PreparedRight, left_time: str, asked: DataFrame, busy: DataFrame, broadcast: bool
+) -> DataFrame:
+    """``asof_join`` with the ``busy`` buckets cut at the quantiles of their times.
+
+    Rows of one key and time can't be told apart by time. So only the best right row of each time takes part, and equal
+    left times are ``asked`` once; the answers are joined back to the left rows.
+    """
+    keys = [f"{_K}{i}" for i in range(len(prepared.by))]
+    small = F.broadcast if broadcast else (lambda df: df)
+    best = F.max_by(F.struct(_P, *prepared.order_names), null_lowest_key(*prepared.order_names)).alias("__aj_best")
+    rows = prepared.rows.groupBy(*keys, _B, _T).agg(best).select(*keys, _B, _T, "__aj_best.*").checkpoint(eager=True)
+
+    rows, asked = _cut_buckets(rows, asked, keys, busy, small)
+    questions = [f"__aj_q{i}" for i in range(len(keys))]
+    asked = asked.select(*[F.col(k).alias(q) for k, q in zip(keys, questions)], F.col(_T).alias("__aj_asked"), F.col(_B).alias("__aj_slice"))
+    cut = replace(
+        prepared, rows=rows, buckets=rows.select(*keys, _B).distinct(), by=questions, bucket_of=lambda _: F.col("__aj_slice"),
+        out_types={f"__aj_out_{o}": t for o, t in prepared.out_types.items()},
+    )
+    cut = replace(cut, rows=rows.withColumn(_P, F.struct(*[F.col(f"{_P}.`{o}`").alias(f"__aj_out_{o}") for o in prepared.out_types])))
+    found = asof_join_prepared(asked, cut, "__aj_asked")
+    match = F.col(left_time) == F.col("__aj_asked")
+    for k, q in zip(prepared.by, questions):
+        match = match & (F.col(k) == F.col(q))
+    return left.join(found, match, "left").select(
+        *[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`__aj_out_{o}`").alias(o) for o in prepared.out_types]
+    )
+
+
+def _cut_buckets(
+    rows: DataFrame, asked: DataFrame, keys: list[str], busy: DataFrame, small: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with (bucket, slice) for their bucket; slices follow the quantiles of a ``busy`` bucket's times."""
+    times = rows.select(*keys, _B, _T).unionByName(asked.select(*keys, _B, _T)).join(small(busy), [*keys, _B])
+    shares = [i / BUSY_SLICES for i in range(1, BUSY_SLICES)]
+    cuts = times.groupBy(*keys, _B).agg(F.percentile_approx(_T, shares, 10_000).alias("__aj_cuts")).checkpoint(eager=True)
+
+    def sliced(part: DataFrame) -> DataFrame:
+        before = F.size(F.filter("__aj_cuts", lambda cut: cut < F.col(_T)))
+        bucket = F.struct(F.col(_B).alias("bucket"), F.when(F.col("__aj_cuts").isNull(), 0).otherwise(before).alias("slice"))
+        return part.join(small(cuts), [*keys, _B], "left").withColumn(_B, bucket).drop("__aj_cuts")
+
+    return sliced(rows), sliced(asked)
 
 
 def _carried_rows(

@@ -54,6 +54,19 @@ def test_one_row_is_carried_in_from_an_earlier_day(spark):
     assert {row.v for row in out.collect()} == {499} and out.count() == 200
 
 
+def test_a_busy_day_is_cut_into_even_windows(spark):
+    at = F.timestamp_micros(F.lit(1_600_000_000_000_000) + (F.pow(F.col("id") / 20_000, 4) * 10**10).cast("long"))
+    held = spark.range(20_000).select(F.lit("K").alias("k"), at.alias("t"), F.col("id").alias("v"))
+    paid = held.where("v % 7 = 0").select("k", F.col("t").alias("lt")).union(spark.createDataFrame([("K", None), (None, None)], "k string, t timestamp"))
+    plain, cut = (asof_join(paid, held, ["k"], "lt", "t", ["v"], busy_rows=rows) for rows in (10**6, 1000))
+    assert_same_rows(cut, [tuple(row) for row in plain.collect()])
+
+    key, times = f"{asof._K}0", held.select(F.col("k").alias(f"{asof._K}0"), F.col("t").alias(asof._T)).withColumn(asof._B, F.to_date(asof._T))
+    busy = times.select(key, asof._B).distinct()
+    windows = asof._cut_buckets(times, times.limit(0), [key], busy, F.broadcast)[0].groupBy(key, asof._B).count()
+    assert windows.agg(F.max("count")).first()[0] <= 3 * 20_000 / asof.BUSY_SLICES
+
+
 def _brute_force(left, right):
     out = []
     for k, t in left:
@@ -82,8 +95,8 @@ def test_agrees_with_brute_force(spark, seed):
     r = spark.createDataFrame(right, "k STRING, t INT, tb INT, v INT")
     lf = spark.createDataFrame(left, "k STRING, lt INT")
     expected = _brute_force(left, right)
-    for bucket in (None, lambda t: F.floor(t / 7)):
-        out = asof_join(lf, r, ["k"], "lt", "t", ["v"], ["tb"], bucket)
+    for bucket, busy_rows in ((None, 1), (lambda t: F.floor(t / 7), 10**6), (lambda t: F.floor(t / 70), 30)):
+        out = asof_join(lf, r, ["k"], "lt", "t", ["v"], ["tb"], bucket, busy_rows)
         assert out.count() == len(left)
         assert_same_rows(out, expected)
 
