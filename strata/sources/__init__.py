@@ -1,7 +1,7 @@
 """Declared schemas, file and table readers and writers, catalog and JDBC helpers."""
 
 from strata.sources import schemas
-from strata.sources.jdbc import read_jdbc_by_range, write_jdbc
+from strata.sources.jdbc import read_jdbc_by_range, read_jdbc_evenly, write_jdbc
 from strata.sources.tables import (
     append_rows,
     create_namespace,
@@ -31,6 +31,7 @@ __all__ = [
     "namespace_tables",
     "read_csv",
     "read_jdbc_by_range",
+    "read_jdbc_evenly",
     "read_parquet",
     "read_table",
     "register_views",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from strata.plans import catalog
 from strata.sources import schemas
@@ -87,6 +88,16 @@ def test_jdbc_round_trip_slices(spark):
     assert_same_rows(back, base.collect())
 
 
+def test_jdbc_slices_are_even_for_skewed_ids(spark):
+    ids = spark.range(4000).select(F.pow("id", F.lit(4)).cast("long").alias("id")).union(spark.createDataFrame([(None,), (7,), (7,)], "id long"))
+    back = catalog.database_round_trip(ids, derby_memory_url("strata_skewed"), "skewed", "id", 8, DERBY_DRIVER)
+    sizes = back.groupBy(F.spark_partition_id()).count().toDF("slice", "n").agg(F.count("*"), F.max("n")).first()
+    assert sizes[0] == 8 and sizes[1] <= 2 * 4003 / 8
+    assert_same_rows(back, ids.collect())
+    nothing = catalog.database_round_trip(ids.limit(0), derby_memory_url("strata_skewed"), "nothing", "id", 8, DERBY_DRIVER)
+    assert nothing.count() == 0
+
+
 def test_sql_over_registered_views(spark):
     from strata.sources.tables import register_views
 
