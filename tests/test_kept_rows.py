@@ -104,6 +104,17 @@ def test_a_small_delivery_leaves_other_buckets_alone(spark):
     assert new_table.where("household_id = 7").first().street_address == "Vika 1"
 
 
+def test_a_delivery_over_all_buckets_stores_little_more_than_itself(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "SMALL", 10)
+    path = fresh_location(spark, "upsert")
+    first, second = _addresses(spark, [(i, f"Vollen {i}", 0) for i in range(6400)]), _addresses(spark, [(i, f"Vika {i}", 1) for i in range(0, 6400, 50)])
+    late = _addresses(spark, [(i, f"Moen {i}", -1) for i in range(0, 6500, 50)])
+    for rows in (first, second, late):
+        table = households.merge_address_deliveries(rows, path)
+    assert spark.read.parquet(f"{path}/run=2/addresses").count() == 128
+    assert_same_rows(table, households.current_addresses(first.union(second).union(late)).collect())
+
+
 def test_withdrawn_chunk_leaves_silver_and_gold(spark):
     warehouse = fresh_location(spark, "refresh")
     persons, addresses = _persons(spark, [(1, 1, 10, 0), (2, 900_000, 20, 0)]), _addresses(spark, [(1, "Vollen 1", 0), (900_000, "Vollen 2", 0)])
