@@ -115,6 +115,17 @@ def test_a_delivery_over_all_buckets_stores_little_more_than_itself(spark, monke
     assert_same_rows(table, households.current_addresses(first.union(second).union(late)).collect())
 
 
+def test_a_gold_refresh_over_all_buckets_stores_little_more_than_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "SMALL", 10)
+    state = fresh_location(spark, "gold")
+    persons, addresses = _persons(spark, [(i, i, 10, 0) for i in range(6400)]), _addresses(spark, [(i, f"Vollen {i}", 0) for i in range(6400)])
+    households.refresh_gold_incremental(persons, addresses, state)
+    more = _persons(spark, [(7000 + i, i, 5, 1) for i in range(0, 6400, 50)])
+    gold = households.refresh_gold_incremental(more, addresses.limit(0), state)
+    assert [spark.read.parquet(f"{state}/run=2/{table}").count() for table in ("person", "gold")] == [128, 128]
+    assert_same_rows(gold, households.household_income(persons.union(more), households.with_full_address(addresses)).collect())
+
+
 def test_withdrawn_chunk_leaves_silver_and_gold(spark):
     warehouse = fresh_location(spark, "refresh")
     persons, addresses = _persons(spark, [(1, 1, 10, 0), (2, 900_000, 20, 0)]), _addresses(spark, [(1, "Vollen 1", 0), (900_000, "Vollen 2", 0)])
