@@ -41,18 +41,23 @@ def _fitting(value: Column) -> Column:
     return bits
 
 
+def _counted(texts: DataFrame) -> DataFrame:
+    """One row: the number of rows, then for each column the types that fit all its values and how many values it has.
+
+    Values are judged before they are counted. Judged inside the aggregation, they would make it too long a function for the JVM to compile.
+    """
+    values = [F.col(f"`{name}`") for name in texts.columns]
+    judged = texts.select(*[F.when(value != "", _fitting(value)).alias(f"c{i}") for i, value in enumerate(values)])
+    return judged.agg(F.count(F.lit(1)), *[count(column) for column in judged.columns for count in (F.bit_and, F.count)])
+
+
 def column_types(texts: DataFrame) -> list[CsvColumn]:
     """Type, rows and missing values (NULL or empty) of each column of ``texts``, which holds all values as text.
 
     Columns without any value are ``STRING``.
     """
-    counts = [F.count(F.lit(1))]
-    for name in texts.columns:
-        value = F.col(f"`{name}`")
-        missing = value.isNull() | (value == "")
-        counts += [F.bit_and(F.when(~missing, _fitting(value))), F.count_if(missing)]
-    rows, *found = texts.agg(*[count.alias(f"c{i}") for i, count in enumerate(counts)]).first()
+    rows, *found = _counted(texts).first()
     return [
-        CsvColumn(i + 1, name, next((kind for place, kind in enumerate(FORMS) if (bits or 0) >> place & 1), "STRING"), rows, missing)
-        for i, (name, bits, missing) in enumerate(zip(texts.columns, found[::2], found[1::2]))
+        CsvColumn(i + 1, name, next((kind for place, kind in enumerate(FORMS) if (bits or 0) >> place & 1), "STRING"), rows, rows - present)
+        for i, (name, bits, present) in enumerate(zip(texts.columns, found[::2], found[1::2]))
     ]

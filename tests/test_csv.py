@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from strata.sources import schemas
+from strata.sources import csv_types, schemas
 from strata.sources.tables import csv_columns, fresh_location, read_csv, read_table, write_csv
 from tests.conftest import assert_same_rows, tables_dir
 
@@ -69,6 +69,14 @@ def test_types_of_columns(spark, turned):
     assert back.where("`a.14` LIKE 'two_lines'").count() == sum(row[14] == "two\nlines" for row in rows)
 
 
+def test_each_value_is_judged_once(spark):
+    texts = spark.createDataFrame([("1", None), ("", "x"), (None, "")], "a STRING, b STRING")
+    assert [tuple(c) for c in csv_types.column_types(texts)] == [(1, "a", "BIGINT", 3, 2), (2, "b", "STRING", 3, 2)]
+    plan = csv_types._counted(texts)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line.count("RLIKE") for line in plan if "Aggregate" in line] == [0]
+    assert sum(line.count("RLIKE") for line in plan) == len(csv_types.FORMS) * len(texts.columns)
+
+
 def test_columns_without_rows(spark):
     path = fresh_location(spark, "csv_empty")
     write_csv(spark.createDataFrame([], "a INT, b STRING"), path)
